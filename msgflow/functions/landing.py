@@ -4,6 +4,12 @@ A message may land in the log more than once (a redelivery landed again, or
 a landing job re-run).  Its *first landing* is the row with the smallest
 ``landedAt``, then the smallest ``publishId``; identical rows count once.
 
+Rows that tie on both (possible when a landing job wrote two versions of
+a message in one run) are ordered by a digest of their headers and then of
+their body, so every report picks the same row.  The body digest is only
+computed by callers that read bodies; for the others tied rows with equal
+headers are interchangeable, and the body column stays out of their scan.
+
 This is an aggregation, not a window: ``min(struct(landedAt, publishId,
 ...))`` combines partially before the shuffle, so a messageId that landed a
 million times costs one row per map task, and only the columns a caller
@@ -17,6 +23,21 @@ from pyspark.sql import functions as F
 
 ORDER = ["landedAt", "publishId"]
 
+# Header columns whose values decide between rows tied on ORDER.
+HEADER_TIE_COLUMNS = ["correlationId", "jmsType", "queue", "messageKind"]
+
+
+def header_digest(df: DataFrame):
+    """MD5 of a row's header values: a small, reproducible tie-breaker."""
+    parts = [F.coalesce(F.col(c), F.lit("~")) for c in HEADER_TIE_COLUMNS]
+    parts.append(F.coalesce(F.unix_micros("enqueuedAt").cast("string"), F.lit("~")))
+    return F.md5(F.concat_ws("\u0001", *parts))
+
+
+def body_digest():
+    """MD5 of a row's body: the last tie-breaker, used only by callers that read bodies."""
+    return F.md5(F.coalesce(F.col("content"), F.lit("~")))
+
 
 def first_landing(messages: DataFrame, columns: list[str] | None = None,
                   derived: dict | None = None) -> DataFrame:
@@ -31,8 +52,17 @@ def first_landing(messages: DataFrame, columns: list[str] | None = None,
     if columns is None:
         columns = [c for c in messages.columns if c != "messageId"]
     keep = [c for c in columns if c != "messageId"]
-    fields = ORDER + [c for c in keep if c not in ORDER]
-    struct_cols = [F.col(c).alias(c) for c in fields] + [e.alias(n) for n, e in derived.items()]
+    fields = [c for c in keep if c not in ORDER]
+    reads_bodies = "content" in keep or bool(derived)
+    tie = [header_digest(messages).alias("_tieHeaders")]
+    if reads_bodies:
+        tie.append(body_digest().alias("_tieBody"))
+    struct_cols = (
+        [F.col(c).alias(c) for c in ORDER]
+        + tie
+        + [F.col(c).alias(c) for c in fields]
+        + [e.alias(n) for n, e in derived.items()]
+    )
     first = messages.groupBy("messageId").agg(F.min(F.struct(*struct_cols)).alias("_first"))
     out = [F.col("messageId")] + [F.col(f"_first.{c}").alias(c) for c in keep] + [
         F.col(f"_first.{n}").alias(n) for n in derived

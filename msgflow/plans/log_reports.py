@@ -348,3 +348,140 @@ def bracket_body_fields(spark: SparkSession, root: str, queue: str = "clickstrea
         F.expr("try_cast(p[3] as double)").alias("value"),
         p[4].alias("props"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns, over
+# tables registered under their store names.  Tests run these against the
+# same data and compare.
+
+FIRST_LANDING_SQL = """
+WITH m AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY messageId
+      ORDER BY landedAt, publishId,
+               md5(concat_ws(chr(1), coalesce(correlationId, '~'), coalesce(jmsType, '~'),
+                             coalesce(queue, '~'), coalesce(messageKind, '~'),
+                             coalesce(CAST(epoch_us(enqueuedAt) AS VARCHAR), '~'))),
+               md5(coalesce(content, '~'))) AS rn
+    FROM messages) WHERE rn = 1)
+"""
+
+CORRELATION_THREADS_SQL = FIRST_LANDING_SQL + """
+SELECT correlationId, count(*) AS messages, count(DISTINCT queue) AS destinations,
+       min(enqueuedAt) AS firstAt, max(enqueuedAt) AS lastAt
+FROM m WHERE correlationId IS NOT NULL GROUP BY correlationId
+"""
+
+REQUEST_REPLY_LATENCY_SQL = FIRST_LANDING_SQL + r"""
+SELECT r.messageId AS replyId, q.messageId AS requestId, q.queue AS requestQueue,
+       (epoch_us(r.enqueuedAt) - epoch_us(q.enqueuedAt)) / 1e6 AS latencySeconds
+FROM m r JOIN m q
+  ON q.messageId = r.correlationId AND q.queue = regexp_replace(r.queue, '\.reply$', '.request')
+WHERE r.messageKind = 'text' AND suffix(r.queue, '.reply')
+"""
+
+BODY_SIZE_PROFILE_SQL = FIRST_LANDING_SQL + """
+SELECT queue, count(*) AS textMessages,
+       count(*) FILTER (WHERE content IS NULL) AS nullBodies,
+       count(*) FILTER (WHERE content = '') AS emptyBodies,
+       min(length(content)) AS minChars, max(length(content)) AS maxChars,
+       avg(length(content)) AS avgChars, sum(strlen(content)) AS totalBytes
+FROM m WHERE messageKind = 'text' GROUP BY queue
+"""
+
+MESSAGE_SIZE_HISTOGRAM_SQL = FIRST_LANDING_SQL + """
+SELECT queue,
+       CAST(CASE WHEN length(content) = 0 THEN -1 ELSE length(bin(length(content))) - 1 END AS INTEGER) AS bucket,
+       count(*) AS messages, max(length(content)) AS maxChars
+FROM m WHERE messageKind = 'text' AND content IS NOT NULL GROUP BY 1, 2
+"""
+
+JMS_TYPE_MIX_SQL = FIRST_LANDING_SQL + """
+, c AS (SELECT queue, jmsType, count(*) AS messages FROM m GROUP BY queue, jmsType)
+SELECT queue, jmsType, messages, messages / sum(messages) OVER (PARTITION BY queue) AS share FROM c
+"""
+
+KIND_DAILY_PIVOT_SQL = FIRST_LANDING_SQL + """
+SELECT CAST(enqueuedAt AS DATE) AS day,
+       count(*) FILTER (WHERE messageKind = 'text') AS "text",
+       count(*) FILTER (WHERE messageKind = 'bytes') AS bytes,
+       count(*) FILTER (WHERE messageKind = 'map') AS map,
+       count(*) FILTER (WHERE messageKind = 'object') AS object,
+       count(*) FILTER (WHERE messageKind = 'stream') AS stream,
+       count(*) FILTER (WHERE messageKind IS NULL
+                        OR messageKind NOT IN ('text', 'bytes', 'map', 'object', 'stream')) AS other
+FROM m GROUP BY 1
+"""
+
+DAILY_DESTINATION_ROLLUP_SQL = FIRST_LANDING_SQL + """
+, b AS (SELECT CASE WHEN contains(queue, '://') THEN split_part(queue, '://', 1) ELSE queue END AS family,
+               queue, CAST(enqueuedAt AS DATE) AS day FROM m)
+SELECT 0 AS level, family, queue, day, count(*) AS messages FROM b GROUP BY family, queue, day
+UNION ALL SELECT 1, family, queue, NULL, count(*) FROM b GROUP BY family, queue
+UNION ALL SELECT 2, family, NULL, NULL, count(*) FROM b GROUP BY family
+UNION ALL SELECT 3, NULL, NULL, NULL, count(*) FROM b
+"""
+
+TOP_DESTINATIONS_SQL = FIRST_LANDING_SQL + """
+, c AS (SELECT queue, count(*) AS messages FROM m GROUP BY queue)
+SELECT CAST(row_number() OVER (ORDER BY messages DESC, queue) AS INTEGER) AS rank, queue, messages
+FROM c QUALIFY rank <= 10
+"""
+
+TOP_CORRELATIONS_PER_DESTINATION_SQL = FIRST_LANDING_SQL + """
+, c AS (SELECT queue, correlationId, count(*) AS messages FROM m
+        WHERE correlationId IS NOT NULL GROUP BY queue, correlationId)
+SELECT queue,
+       CAST(row_number() OVER (PARTITION BY queue ORDER BY messages DESC, correlationId) AS INTEGER) AS rank,
+       correlationId, messages
+FROM c QUALIFY rank <= 3
+"""
+
+REPEATED_BODIES_SQL = FIRST_LANDING_SQL + """
+SELECT content, count(*) AS messages, count(DISTINCT queue) AS destinations
+FROM m WHERE messageKind = 'text' AND content IS NOT NULL AND content <> ''
+GROUP BY content HAVING count(*) >= 2
+"""
+
+CONTENT_SEARCH_SQL = FIRST_LANDING_SQL + """
+SELECT messageId, queue, enqueuedAt FROM m
+WHERE messageKind = 'text' AND length(content) > 0 AND contains(lower(content), 'timeout')
+"""
+
+DESTINATION_DAILY_VOLUME_SQL = FIRST_LANDING_SQL + """
+SELECT queue, CAST(enqueuedAt AS DATE) AS day, count(*) AS messages,
+       count(*) FILTER (WHERE messageKind = 'text') AS textMessages,
+       coalesce(sum(coalesce(strlen(content), 0)) FILTER (WHERE messageKind = 'text'), 0) AS contentBytes
+FROM m GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH l AS (SELECT queue, (epoch_us(landedAt) - epoch_us(enqueuedAt)) / 1e6 AS lateness FROM messages)
+SELECT queue, count(*) FILTER (WHERE lateness > 600) AS lateRows,
+       count(*) FILTER (WHERE lateness < 0) AS skewRows, max(lateness) AS maxLatenessSeconds
+FROM l GROUP BY queue HAVING lateRows > 0 OR skewRows > 0
+"""
+
+PUBLISH_BATCH_SUMMARY_SQL = """
+SELECT publishId, count(*) AS rows, count(DISTINCT messageId) AS messages,
+       count(DISTINCT queue) AS destinations, min(enqueuedAt) AS firstEnqueuedAt, max(landedAt) AS lastLandedAt
+FROM messages GROUP BY publishId
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+SELECT messageId, min(queue) AS queue, count(*) AS rows, count(DISTINCT publishId) AS landings,
+       (count(content) = 0) OR (count(content) = count(*) AND count(DISTINCT content) = 1) AS sameContent
+FROM messages GROUP BY messageId HAVING count(*) > 1
+"""
+
+JSON_SCHEMA_DRIFT_SQL = FIRST_LANDING_SQL + """
+, j AS (SELECT queue, CAST(enqueuedAt AS DATE) AS day, json_keys(content) AS keys FROM m
+        WHERE messageKind = 'text' AND json_valid(content) AND json_type(content) = 'OBJECT')
+SELECT queue, day, count(*) AS parsed, list_sort(list_distinct(flatten(list(keys)))) AS keys
+FROM j GROUP BY queue, day
+"""
+
+TEXT_MESSAGES_SQL = """
+SELECT content, correlationId, jmsType, messageId, queue FROM messages WHERE messageKind = 'text'
+"""

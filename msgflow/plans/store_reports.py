@@ -122,3 +122,60 @@ def poison_messages(frames: DataFrame, max_redeliveries: int = 6) -> DataFrame:
         F.col("last.kind").alias("kind"),
         F.col("last.brokerTime").alias("brokerTime"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each report returns.
+
+CONSUME_RUN_SUMMARY_SQL = """
+SELECT runId, count(*) AS acks, count(DISTINCT (queue, subscriber, messageId)) AS deliveries,
+       count(DISTINCT queue) AS destinations, min(ackedAt) AS firstAckedAt, max(ackedAt) AS lastAckedAt
+FROM acks GROUP BY runId
+"""
+
+DOUBLE_ACKS_SQL = """
+SELECT queue, subscriber, messageId, count(DISTINCT runId) AS runs,
+       min(ackedAt) AS firstAckedAt, max(ackedAt) AS lastAckedAt
+FROM acks GROUP BY queue, subscriber, messageId HAVING count(DISTINCT runId) >= 2
+"""
+
+ORPHAN_ACKS_SQL = """
+SELECT queue, subscriber, messageId, count(*) AS acks, max(ackedAt) AS lastAckedAt
+FROM acks a
+WHERE NOT EXISTS (SELECT 1 FROM messages m WHERE m.queue = a.queue AND m.messageId = a.messageId)
+GROUP BY queue, subscriber, messageId
+"""
+
+REDELIVERY_RATE_SQL = """
+SELECT destination, count(*) AS frames, count(DISTINCT messageId) AS messages,
+       count(*) FILTER (WHERE redelivered) AS redeliveredFrames,
+       count(*) FILTER (WHERE redelivered) / count(*) AS redeliveryShare,
+       max(deliveryCount) AS maxDeliveryCount
+FROM receipts GROUP BY destination
+"""
+
+CONSUMER_THROUGHPUT_SQL = """
+SELECT consumerId, date_trunc('hour', receivedAt) AS hourStart, count(*) AS frames,
+       count(DISTINCT messageId) AS messages, count(*) FILTER (WHERE redelivered) AS redeliveredFrames
+FROM receipts GROUP BY 1, 2
+"""
+
+MESSAGE_ENVELOPE_SQL = """
+SELECT body AS content, correlationId, jmsType, messageId, destination AS queue FROM receipts
+"""
+
+OUTBOX_REPLAY_AUDIT_SQL = """
+WITH r AS (SELECT streamId, batchId, seq, count(*) AS copies FROM outbox GROUP BY 1, 2, 3)
+SELECT streamId, batchId, count(*) AS rows, max(copies) AS deliveries
+FROM r GROUP BY streamId, batchId HAVING max(copies) > 1
+"""
+
+POISON_MESSAGES_SQL = """
+WITH last AS (
+  SELECT *, row_number() OVER (PARTITION BY messageId ORDER BY receivedAt DESC, receiptId) AS rn
+  FROM receipts),
+ worst AS (SELECT messageId, max(deliveryCount) AS deliveries FROM receipts GROUP BY messageId)
+SELECT w.messageId, l.destination, 'queue://DLQ.' || regexp_replace(l.destination, '^(queue|topic)://', '') AS dlq,
+       w.deliveries, l.body AS lastBody
+FROM worst w JOIN last l ON l.messageId = w.messageId AND l.rn = 1
+WHERE w.deliveries >= 7
+"""
