@@ -22,17 +22,18 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must point at storage all executors share.
-    When it is unset (local tools and tests only) a fresh local folder is
-    created and registered, so ``DataFrame.checkpoint`` works as well.
+    On a cluster this setting must point at storage all executors share, and
+    the library only reads it.  When neither the setting nor the context's
+    checkpoint folder is set (local tools and tests only), a fresh local
+    folder is registered so ``DataFrame.checkpoint`` works.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="msgflow-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
+    return str(path).rstrip("/")
 
 
 def local_session(app: str = "msgflow", cores: int | None = None, **conf: str) -> SparkSession:
@@ -46,6 +47,7 @@ def local_session(app: str = "msgflow", cores: int | None = None, **conf: str) -
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
