@@ -110,3 +110,15 @@ SELECT queue, count(*) AS bursts, avg(messages) AS avgMessages, max(messages) AS
        max(epoch_us(burstEnd) - epoch_us(burstStart)) / 1e6 AS maxDurationSeconds
 FROM s GROUP BY queue
 """
+
+LIVE_STREAM_IDLE_BATCHES_SQL = """
+WITH g AS (SELECT destination, receivedAt,
+                  CASE WHEN lag(receivedAt) OVER w IS NULL
+                         OR epoch_us(receivedAt) - epoch_us(lag(receivedAt) OVER w) > 1000000
+                       THEN 1 ELSE 0 END AS brk
+           FROM receipts WINDOW w AS (PARTITION BY destination ORDER BY receivedAt)),
+ b AS (SELECT destination, receivedAt, sum(brk) OVER (PARTITION BY destination ORDER BY receivedAt
+                                                      ROWS UNBOUNDED PRECEDING) AS batch FROM g)
+SELECT destination, min(receivedAt) AS batchStart, max(receivedAt) AS batchEnd, count(*) AS frames
+FROM b GROUP BY destination, batch
+"""

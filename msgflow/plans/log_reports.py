@@ -354,7 +354,10 @@ def bracket_body_fields(spark: SparkSession, root: str, queue: str = "clickstrea
 # tables registered under their store names.  Tests run these against the
 # same data and compare.
 
-FIRST_LANDING_SQL = """
+def first_landing_sql(where: str = "") -> str:
+    """A ``WITH m AS (...)`` clause: one row per messageId, its first landing."""
+    condition = f"WHERE {where}" if where else ""
+    return f"""
 WITH m AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
@@ -364,9 +367,12 @@ WITH m AS (
                              coalesce(queue, '~'), coalesce(messageKind, '~'),
                              coalesce(CAST(epoch_us(enqueuedAt) AS VARCHAR), '~'))),
                md5(coalesce(content, '~'))) AS rn
-    FROM messages) WHERE rn = 1)
+    FROM messages {condition}) WHERE rn = 1)
 """
 
+
+FIRST_LANDING_SQL = first_landing_sql()
+
 CORRELATION_THREADS_SQL = FIRST_LANDING_SQL + """
 SELECT correlationId, count(*) AS messages, count(DISTINCT queue) AS destinations,
        min(enqueuedAt) AS firstAt, max(enqueuedAt) AS lastAt
@@ -485,3 +491,18 @@ FROM j GROUP BY queue, day
 TEXT_MESSAGES_SQL = """
 SELECT content, correlationId, jmsType, messageId, queue FROM messages WHERE messageKind = 'text'
 """
+
+BRACKET_BODY_FIELDS_SQL = first_landing_sql("queue = 'queue://clickstream.raw'") + r"""
+, b AS (SELECT messageId, content FROM m WHERE messageKind = 'text'),
+ p AS (SELECT messageId,
+              CASE WHEN starts_with(content, '[') AND suffix(content, ']') AND length(content) >= 2
+                        AND regexp_matches(substr(content, 2, length(content) - 2), '^([^,]*),([^,]*),([^,]*),([^,]*),(.*)$', 's')
+                   THEN regexp_extract(substr(content, 2, length(content) - 2),
+                                       '^([^,]*),([^,]*),([^,]*),([^,]*),(.*)$', ['a', 'b', 'c', 'd', 'e'], 's')
+              END AS f
+       FROM b)
+SELECT messageId, f IS NOT NULL AS parsed, TRY_CAST(f.a AS BIGINT) AS eventId,
+       coalesce(try_strptime(f.b, '%Y-%m-%d %H:%M:%S.%f'), try_strptime(f.b, '%Y-%m-%d %H:%M:%S')) AS eventTime,
+       f.c AS eventType, TRY_CAST(f.d AS DOUBLE) AS value, f.e AS props
+FROM p
+"""

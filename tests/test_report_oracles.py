@@ -53,3 +53,28 @@ def test_report_matches_reference_sql(spark, data_dir, name, folder):
     fn, sql = CASES[name]
     table_dir = f"{data_dir}/{folder}"
     assert_same(fn(spark, table_dir), duck(table_dir), sql)
+
+
+MORE = {
+    "bracket_body_fields": (L.bracket_body_fields, L.BRACKET_BODY_FIELDS_SQL),
+    "queue_read": (Q.queue_read, Q.QUEUE_READ_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_reports_match_reference_sql(spark, data_dir, name, folder):
+    fn, sql = MORE[name]
+    table_dir = f"{data_dir}/{folder}"
+    assert_same(fn(spark, table_dir), duck(table_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["idle_gap_batches", "burst_stats", "live_stream_idle_batches"])
+def test_burst_reports_match_reference_sql(spark, data_dir, name, folder):
+    from msgflow.plans import flow_reports as FR
+
+    fn = getattr(FR, name)
+    sql = getattr(FR, name.upper() + "_SQL")
+    table_dir = f"{data_dir}/{folder}"
+    assert_same(fn(spark, table_dir), duck(table_dir), sql)
