@@ -25,3 +25,15 @@ def publish_to_broker(df: DataFrame, columns: list[str] | None = None, mode: str
     for key, value in options.items():
         writer = writer.option(key, str(value))
     writer.save()
+
+
+def stream_to_broker(df: DataFrame, checkpoint: str, columns: list[str] | None = None,
+                     trigger: dict | None = None, **options):
+    """Send every micro-batch of a stream to a live queue or topic (at least once)."""
+    connection_settings(options)
+    register(df.sparkSession)
+    writer = row_to_text(df, columns, body_col="text").writeStream.format("jms")
+    for key, value in options.items():
+        writer = writer.option(key, str(value))
+    writer = writer.option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()

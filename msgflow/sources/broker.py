@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
+    DataSourceStreamWriter,
     DataSourceWriter,
     InputPartition,
     WriterCommitMessage,
@@ -152,6 +153,27 @@ class SentMessage(WriterCommitMessage):
         self.sent = sent
 
 
+class BrokerStreamWriter(DataSourceStreamWriter):
+    """Sends each micro-batch's ``text`` column; one client per task, closed in every case.
+
+    A live broker cannot take a message back, so a micro-batch replayed after
+    a failure is sent again (at least once).  Use the log and
+    :func:`msgflow.streaming.publish.write_stream` for replay-safe publishing.
+    """
+
+    def __init__(self, options: dict):
+        self.sender = BrokerWriter(options)
+
+    def write(self, iterator):
+        return self.sender.write(iterator)
+
+    def commit(self, messages, batchId):
+        return None
+
+    def abort(self, messages, batchId):
+        return None
+
+
 class BrokerDataSource(DataSource):
     """``spark.read.format("jms")`` / ``df.write.format("jms")`` against a live broker."""
 
@@ -174,6 +196,11 @@ class BrokerDataSource(DataSource):
             raise ValueError("publish a 'text' column (see msgflow.functions.envelope.row_to_text)")
         return BrokerWriter(dict(self.options))
 
+    def streamWriter(self, schema, overwrite):
+        if "text" not in schema.fieldNames():
+            raise ValueError("publish a 'text' column (see msgflow.functions.envelope.row_to_text)")
+        return BrokerStreamWriter(dict(self.options))
+
 
 def register(spark: SparkSession) -> None:
     """Make ``format("jms")`` available in this session."""
@@ -261,7 +288,8 @@ def _receive_and_land(settings: dict, landing: str, chunk_size: int, timeout_ms:
 
 
 def ingest(spark: SparkSession, root: str, destinations: list[str], chunk_size: int = 10_000,
-           timeout_ms: int = 1000, run_id: str | None = None, **options) -> DataFrame:
+           timeout_ms: int = 1000, run_id: str | None = None, consumers_per_destination: int = 1,
+           **options) -> DataFrame:
     """Receive from live destinations in parallel, land frames in the log, acknowledge after landing.
 
     Each destination is drained by one task in chunks of at most
@@ -271,6 +299,10 @@ def ingest(spark: SparkSession, root: str, destinations: list[str], chunk_size:
     messageId already in the log, or received earlier in this run, is not
     landed again.  Returns per destination: frames received, messages
     landed and duplicates.
+
+    ``consumers_per_destination`` runs that many competing consumers (tasks)
+    per queue, so a hot queue drains in parallel; keep it at 1 for durable
+    topic subscriptions, which allow one connection per client id.
     """
     settings = connection_settings(options)
     run_id = run_id or f"ingest-{uuid.uuid4().hex}"
@@ -282,8 +314,9 @@ def ingest(spark: SparkSession, root: str, destinations: list[str], chunk_size:
         from pyarrow import fs as pafs
         filesystem, base = pafs.FileSystem.from_uri(landing)
         filesystem.create_dir(base, recursive=True)
-    dests = spark.createDataFrame([(d,) for d in destinations], "destination string")
-    dests = dests.repartition(max(1, len(destinations)), "destination")
+    consumers = [(d, i) for d in destinations for i in range(max(1, consumers_per_destination))]
+    dests = spark.createDataFrame(consumers, "destination string, consumer int")
+    dests = dests.repartition(max(1, len(consumers)), "destination", "consumer")
     counts = dests.mapInPandas(_receive_and_land(settings, landing, chunk_size, timeout_ms), COUNT_SCHEMA)
     counts = counts.checkpoint(eager=True)
     merged = merge_landing(spark, root, run_id)

@@ -152,13 +152,16 @@ def preview_stream(df: DataFrame, audit_path: str, checkpoint: str, limit: int =
 
 
 def relay(df: DataFrame, root: str, checkpoint: str, audit_path: str, topic: str = DEFAULT_RELAY_TOPIC,
-          limit: int = PREVIEW_ROWS, console: bool = False, trigger: dict | None = None) -> StreamingQuery:
+          limit: int = PREVIEW_ROWS, console: bool = False, trigger: dict | None = None,
+          broker_options: dict | None = None) -> StreamingQuery:
     """Preview each micro-batch of an envelope stream and republish it, wrapped whole, to ``topic``.
 
     Each batch is computed once (persisted) for both steps; the body of a
     relayed message is its whole envelope rendered as a row.  The query
-    resumes from ``checkpoint``, and a replayed batch is not republished.
-    Returns the running query.
+    resumes from ``checkpoint``, and a replayed batch is not republished to
+    the log.  With ``broker_options`` (``connection``, ``brokerUrl``, ...)
+    batches go to a live broker instead, at least once.  Returns the
+    running query.
     """
     destination = topic_dest(topic)
     spark = df.sparkSession
@@ -170,7 +173,12 @@ def relay(df: DataFrame, root: str, checkpoint: str, audit_path: str, topic: str
         batch = batch.persist()
         try:
             preview_batch(batch, batch_id, audit_path, limit, console)
-            publish_batch(batch, f"{ident['id']}:{batch_id}", root, destination, ENVELOPE_COLUMNS)
+            if broker_options:
+                from msgflow.sinks.broker import publish_to_broker
+
+                publish_to_broker(batch, ENVELOPE_COLUMNS, topic=topic, **broker_options)
+            else:
+                publish_batch(batch, f"{ident['id']}:{batch_id}", root, destination, ENVELOPE_COLUMNS)
         finally:
             batch.unpersist()
 

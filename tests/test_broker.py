@@ -88,3 +88,16 @@ def test_ingest_lands_once_then_acknowledges(spark, store, tmp_path):
     assert log.groupBy("messageId").count().where(F.col("count") > 1).count() == 0
     made = {c["destination"]: c for c in calls(url)}
     assert made["queue://a"]["acknowledged"] == 3 and made["queue://a"]["closed"]
+
+
+def test_stream_to_broker_sends_every_row(spark, tmp_path):
+    from msgflow.sinks.broker import stream_to_broker
+
+    url = make_broker(str(tmp_path / "b"), {})
+    source = str(tmp_path / "src")
+    spark.createDataFrame([(1, "a"), (2, None)], "k int, v string").write.parquet(source)
+    stream = spark.readStream.schema("k int, v string").parquet(source)
+    q = stream_to_broker(stream, str(tmp_path / "ckpt"), connection=STUB, brokerUrl=url, queue="orders.outbound")
+    q.awaitTermination()
+    sent = sorted(tuple(s) for c in calls(url) for s in c["sends"])
+    assert sent == [("queue://orders.outbound", "[1,a]"), ("queue://orders.outbound", "[2,null]")]
