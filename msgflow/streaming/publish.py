@@ -100,15 +100,24 @@ def publish_batches(batches: DataFrame, root: str, destination: str, stream_col:
     spark = batches.sparkSession
     pid = F.concat_ws(":", F.col(stream_col).cast("string"), F.col(batch_col).cast("string"))
     rows = batches.withColumn("_publishId", pid)
-    seen = (
+    candidates = rows.select("_publishId").distinct()
+    # Only the candidate ids are looked up in the destination's log partition
+    # and in the publish record; the log itself is scanned, never shuffled.
+    in_log = (
         tables.read_table(spark, root, "messages")
         .where(F.col("queue") == destination)
         .select(F.col("publishId").alias("_publishId"))
-        .distinct()
+        .join(candidates, "_publishId", "left_semi")
     )
-    fresh = rows.join(seen, "_publishId", "left_anti")
+    in_record = (
+        tables.read_table(spark, root, "publishes")
+        .where(F.col("queue") == destination)
+        .select(F.col("publishId").alias("_publishId"))
+    )
+    fresh = rows.join(in_log.unionByName(in_record).distinct(), "_publishId", "left_anti")
     position = F.row_number().over(Window.partitionBy("_publishId").orderBy(*order_cols)) - 1
-    now = F.lit(datetime.now(timezone.utc)).cast("timestamp")
+    now = datetime.now(timezone.utc)
+    ts = F.lit(now).cast("timestamp")
     out = fresh.select(
         render_row(batches, columns).alias("content"),
         F.lit(None).cast("string").alias("correlationId"),
@@ -116,13 +125,17 @@ def publish_batches(batches: DataFrame, root: str, destination: str, stream_col:
         F.concat(F.lit("ID:"), F.col("_publishId"), F.lit(":"), position.cast("string")).alias("messageId"),
         F.lit(destination).alias("queue"),
         F.lit("text").alias("messageKind"),
-        now.alias("enqueuedAt"),
+        ts.alias("enqueuedAt"),
         F.col("_publishId").alias("publishId"),
-        now.alias("landedAt"),
+        ts.alias("landedAt"),
     )
     out = out.checkpoint(eager=True)
     tables.append_table(out, root, "messages")
-    return out.select("publishId").distinct()
+    record = out.groupBy("publishId").agg(F.count("*").alias("messages")).select(
+        "publishId", F.lit(destination).alias("queue"), "messages", ts.alias("publishedAt")
+    )
+    tables.append_table(record, root, "publishes")
+    return record.select("publishId")
 
 
 def preview_batch(batch: DataFrame, batch_id: int, audit_path: str, limit: int = PREVIEW_ROWS,

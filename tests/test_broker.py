@@ -17,6 +17,7 @@ STUB = "tests.broker_stub:FolderClient"
 
 
 def frame(mid, body, kind="text", dest="queue://orders.inbound", t=0):
+    """A frame made up for the test, as a live broker would hand it out."""
     stamp = f"2026-11-02T00:00:{t:02d}+00:00"
     return {"messageId": mid, "body": body, "kind": kind, "destination": dest, "correlationId": None,
             "jmsType": "T", "brokerTime": stamp, "receivedAt": stamp}
