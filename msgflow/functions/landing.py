@@ -5,10 +5,11 @@ a landing job re-run).  Its *first landing* is the row with the smallest
 ``landedAt``, then the smallest ``publishId``; identical rows count once.
 
 Rows that tie on both (possible when a landing job wrote two versions of
-a message in one run) are ordered by a digest of their headers and then of
-their body, so every report picks the same row.  The body digest is only
-computed by callers that read bodies; for the others tied rows with equal
-headers are interchangeable, and the body column stays out of their scan.
+a message in one run) are ordered by their headers (nulls first) and then
+by an MD5 digest of their body, so every report picks the same row.  The
+body digest is only computed by callers that read bodies; for the others
+tied rows with equal headers are interchangeable, and the body column stays
+out of their scan.
 
 This is an aggregation, not a window: ``min(struct(landedAt, publishId,
 ...))`` combines partially before the shuffle, so a messageId that landed a
@@ -23,15 +24,8 @@ from pyspark.sql import functions as F
 
 ORDER = ["landedAt", "publishId"]
 
-# Header columns whose values decide between rows tied on ORDER.
-HEADER_TIE_COLUMNS = ["correlationId", "jmsType", "queue", "messageKind"]
-
-
-def header_digest(df: DataFrame):
-    """MD5 of a row's header values: a small, reproducible tie-breaker."""
-    parts = [F.coalesce(F.col(c), F.lit("~")) for c in HEADER_TIE_COLUMNS]
-    parts.append(F.coalesce(F.unix_micros("enqueuedAt").cast("string"), F.lit("~")))
-    return F.md5(F.concat_ws("\u0001", *parts))
+# Header columns that decide, in this order, between rows tied on ORDER.
+HEADER_TIE_COLUMNS = ["correlationId", "jmsType", "queue", "messageKind", "enqueuedAt"]
 
 
 def body_digest():
@@ -54,7 +48,7 @@ def first_landing(messages: DataFrame, columns: list[str] | None = None,
     keep = [c for c in columns if c != "messageId"]
     fields = [c for c in keep if c not in ORDER]
     reads_bodies = "content" in keep or bool(derived)
-    tie = [header_digest(messages).alias("_tieHeaders")]
+    tie = [F.col(c).alias(f"_tie_{c}") for c in HEADER_TIE_COLUMNS]
     if reads_bodies:
         tie.append(body_digest().alias("_tieBody"))
     struct_cols = (

@@ -362,11 +362,8 @@ WITH m AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (
       PARTITION BY messageId
-      ORDER BY landedAt, publishId,
-               md5(concat_ws(chr(1), coalesce(correlationId, '~'), coalesce(jmsType, '~'),
-                             coalesce(queue, '~'), coalesce(messageKind, '~'),
-                             coalesce(CAST(epoch_us(enqueuedAt) AS VARCHAR), '~'))),
-               md5(coalesce(content, '~'))) AS rn
+      ORDER BY landedAt, publishId, correlationId NULLS FIRST, jmsType NULLS FIRST, queue NULLS FIRST,
+               messageKind NULLS FIRST, enqueuedAt NULLS FIRST, md5(coalesce(content, '~'))) AS rn
     FROM messages {condition}) WHERE rn = 1)
 """
 
