@@ -30,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="msgflow-ckpt-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)

@@ -317,14 +317,20 @@ def ingest(spark: SparkSession, root: str, destinations: list[str], chunk_size:
     consumers = [(d, i) for d in destinations for i in range(max(1, consumers_per_destination))]
     dests = spark.createDataFrame(consumers, "destination string, consumer int")
     dests = dests.repartition(max(1, len(consumers)), "destination", "consumer")
-    counts = dests.mapInPandas(_receive_and_land(settings, landing, chunk_size, timeout_ms), COUNT_SCHEMA)
-    counts = counts.checkpoint(eager=True)
+    # Receiving is destructive, so it runs exactly once, as its own action.
+    dests.mapInPandas(_receive_and_land(settings, landing, chunk_size, timeout_ms), COUNT_SCHEMA).write.format(
+        "noop"
+    ).mode("overwrite").save()
     merged = merge_landing(spark, root, run_id)
-    per_dest = counts.groupBy("destination").agg(F.sum("frames").alias("frames"))
-    out = per_dest.join(merged, "destination", "left")
+    # Frames are counted from what was landed, so a retried task cannot lose count of them.
+    landed_frames = spark.read.schema(FRAME_SCHEMA).parquet(landing)
+    per_dest = landed_frames.groupBy("destination").agg(F.count("*").alias("frames"))
+    asked = spark.createDataFrame([(d,) for d in destinations], "destination string")
+    out = asked.join(per_dest, "destination", "left").join(merged, "destination", "left")
+    frames = F.coalesce("frames", F.lit(0)).cast("bigint")
     landed = F.coalesce("landed", F.lit(0)).cast("bigint")
-    return out.select("destination", F.col("frames").cast("bigint").alias("frames"), landed.alias("landed"),
-                      (F.col("frames") - landed).cast("bigint").alias("duplicates"))
+    return out.select("destination", frames.alias("frames"), landed.alias("landed"),
+                      (frames - landed).alias("duplicates"))
 
 
 def merge_landing(spark: SparkSession, root: str, run_id: str) -> DataFrame:
