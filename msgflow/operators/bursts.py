@@ -25,7 +25,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKET_SECONDS = 60
+# Width of the time buckets.  A bucket's window holds at most its distinct
+# timestamps (10 seconds = at most ten million microseconds), however hot
+# the destination; the per-bucket summaries grow with the time span only.
+DEFAULT_BUCKET_SECONDS = 10
 
 
 def idle_gap_bursts(events: DataFrame, groups: list[str], time_col: str, gap_seconds: float,

@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -88,14 +88,15 @@ def write_stream(df: DataFrame, root: str, checkpoint: str, topic: str | None =
 
 
 def publish_batches(batches: DataFrame, root: str, destination: str, stream_col: str, batch_col: str,
-                    order_cols: list[str], columns: list[str]) -> DataFrame:
+                    row_cols: list[str], columns: list[str]) -> DataFrame:
     """Publish many already-formed micro-batches in one job (for backfills and replays).
 
     ``batches`` holds rows of several micro-batches, identified by
-    ``(stream_col, batch_col)`` and ordered within a batch by
-    ``order_cols``.  Batches whose publish id is already in the destination's
-    log are skipped, as a live stream would skip them.  Returns the
-    ``(publishId)`` rows that were new.
+    ``(stream_col, batch_col)``; ``row_cols`` identify a row within its
+    batch and become part of its message id, so ids are stable without
+    sorting a batch.  Batches whose publish id is already in the
+    destination's log or publish record are skipped, as a live stream would
+    skip them.  Returns the ``(publishId)`` rows that were new.
     """
     spark = batches.sparkSession
     pid = F.concat_ws(":", F.col(stream_col).cast("string"), F.col(batch_col).cast("string"))
@@ -115,14 +116,14 @@ def publish_batches(batches: DataFrame, root: str, destination: str, stream_col:
         .select(F.col("publishId").alias("_publishId"))
     )
     fresh = rows.join(in_log.unionByName(in_record).distinct(), "_publishId", "left_anti")
-    position = F.row_number().over(Window.partitionBy("_publishId").orderBy(*order_cols)) - 1
+    position = F.concat_ws(":", *[F.col(c).cast("string") for c in row_cols])
     now = datetime.now(timezone.utc)
     ts = F.lit(now).cast("timestamp")
     out = fresh.select(
         render_row(batches, columns).alias("content"),
         F.lit(None).cast("string").alias("correlationId"),
         F.lit(None).cast("string").alias("jmsType"),
-        F.concat(F.lit("ID:"), F.col("_publishId"), F.lit(":"), position.cast("string")).alias("messageId"),
+        F.concat(F.lit("ID:"), F.col("_publishId"), F.lit(":"), position).alias("messageId"),
         F.lit(destination).alias("queue"),
         F.lit("text").alias("messageKind"),
         ts.alias("enqueuedAt"),
