@@ -73,6 +73,26 @@ def request_reply_latency(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def unmatched_replies(spark: SparkSession, root: str) -> DataFrame:
+    """Replies (text, on ``*.reply``) whose request is not in the log on the matching ``*.request``.
+
+    The counterpart of :func:`request_reply_latency`: each reply is in
+    exactly one of the two reports.
+    """
+    msgs = first_landing(_log(spark, root), ["correlationId", "queue", "enqueuedAt", "messageKind"])
+    replies = msgs.where(_is_text() & F.col("queue").endswith(".reply")).select(
+        F.col("messageId").alias("replyId"),
+        F.col("correlationId"),
+        F.col("queue").alias("replyQueue"),
+        F.regexp_replace("queue", r"\.reply$", ".request").alias("expectedQueue"),
+        F.col("enqueuedAt"),
+    )
+    requests = msgs.select(F.col("messageId").alias("correlationId"), F.col("queue").alias("expectedQueue"))
+    return replies.join(requests, ["correlationId", "expectedQueue"], "left_anti").select(
+        "replyId", "replyQueue", "correlationId", "enqueuedAt"
+    )
+
+
 def body_size_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per destination: text messages, null and empty bodies, length range, mean and total bytes."""
     msgs = first_landing(
@@ -503,3 +523,11 @@ SELECT messageId, f IS NOT NULL AS parsed, TRY_CAST(f.a AS BIGINT) AS eventId,
        f.c AS eventType, TRY_CAST(f.d AS DOUBLE) AS value, f.e AS props
 FROM p
 """
+
+UNMATCHED_REPLIES_SQL = FIRST_LANDING_SQL + r"""
+SELECT r.messageId AS replyId, r.queue AS replyQueue, r.correlationId, r.enqueuedAt
+FROM m r
+WHERE r.messageKind = 'text' AND suffix(r.queue, '.reply')
+  AND NOT EXISTS (SELECT 1 FROM m q WHERE q.messageId = r.correlationId
+                                      AND q.queue = regexp_replace(r.queue, '\.reply$', '.request'))
+"""

@@ -179,3 +179,20 @@ SELECT w.messageId, l.destination, 'queue://DLQ.' || regexp_replace(l.destinatio
 FROM worst w JOIN last l ON l.messageId = w.messageId AND l.rn = 1
 WHERE w.deliveries >= 7
 """
+
+
+def ack_throughput_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Acknowledgements per UTC hour, destination and subscriber: how fast each consumer drains."""
+    acks = tables.read_table(spark, root, "acks")
+    return acks.groupBy("queue", "subscriber", F.date_trunc("hour", "ackedAt").alias("hourStart")).agg(
+        F.count("*").alias("acks"),
+        F.count_distinct("messageId").alias("messages"),
+        F.countDistinct("runId").alias("runs"),
+    )
+
+
+ACK_THROUGHPUT_HOURLY_SQL = """
+SELECT queue, subscriber, date_trunc('hour', ackedAt) AS hourStart, count(*) AS acks,
+       count(DISTINCT messageId) AS messages, count(DISTINCT runId) AS runs
+FROM acks GROUP BY 1, 2, 3
+"""

@@ -56,6 +56,8 @@ def test_report_matches_reference_sql(spark, data_dir, name, folder):
 
 
 MORE = {
+    "ack_throughput_hourly": (S.ack_throughput_hourly, S.ACK_THROUGHPUT_HOURLY_SQL),
+    "unmatched_replies": (L.unmatched_replies, L.UNMATCHED_REPLIES_SQL),
     "bracket_body_fields": (L.bracket_body_fields, L.BRACKET_BODY_FIELDS_SQL),
     "queue_read": (Q.queue_read, Q.QUEUE_READ_SQL),
 }
