@@ -18,15 +18,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from msgflow.session import checkpoint_root
+
 
 def lower_quantile(df: DataFrame, groups: list[str], value: str, q: float,
-                   bucket_width: int = 1_000_000, name: str = "quantile") -> DataFrame:
+                   bucket_width: int = 1_000_000, name: str = "quantile", materialize: bool = True) -> DataFrame:
     """Per group, the smallest ``value`` L with at least ``q`` of the values <= L.
 
     ``value`` must be an integral column (say, microseconds); nulls are
-    ignored.  ``bucket_width`` sets the coarse histogram's resolution.
+    ignored.  ``bucket_width`` sets the coarse histogram's resolution.  The
+    values feed three branches, so they are checkpointed once unless the
+    caller passes ``materialize=False`` for input that is already stored.
     """
     v = df.select(*groups, F.col(value).cast("bigint").alias("_v")).where(F.col("_v").isNotNull())
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        v = v.checkpoint(eager=True)
     sizes = v.groupBy(*groups).agg(F.count("*").alias("_n"))
     target = sizes.select(*groups, F.greatest(F.lit(1), F.ceil(F.col("_n") * F.lit(q))).cast("bigint").alias("_k"))
 

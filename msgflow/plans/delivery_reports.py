@@ -15,6 +15,7 @@ from msgflow.functions.destinations import is_queue, is_topic
 from msgflow.operators import deliveries as dv
 from msgflow.operators.stats import lower_quantile
 from msgflow.plans.log_reports import FIRST_LANDING_SQL
+from msgflow.session import checkpoint_root
 
 MICROS = 1_000_000.0
 
@@ -56,13 +57,23 @@ def _counts_per_pair(df: DataFrame, aggs) -> DataFrame:
 
 
 def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Per queue and per subscription: published, acked and pending deliveries, and stray acks."""
+    """Per queue and per subscription: published, acked and pending deliveries, and stray acks.
+
+    One full outer join of deliveries with acknowledged keys yields all
+    three counts: a delivery with a match is acknowledged, one without is
+    pending, and an acknowledged key without a delivery is stray.
+    """
     log, _, starts, owed, marks = _owed(spark, root)
-    states = dv.with_acks(owed, marks)
-    counts = _counts_per_pair(states, [F.count("*").alias("published"), F.count_if("acked").alias("acked")])
-    stray = _counts_per_pair(dv.stray_acks(owed, marks), [F.count("*").alias("strayAcks")])
-    pairs = dv.delivery_pairs(log, starts)
-    out = pairs.join(counts, ["queue", "subscriber"], "left").join(stray, ["queue", "subscriber"], "left")
+    both = owed.select(*dv.DELIVERY_KEY, F.lit(True).alias("_owed")).join(
+        marks.select(*dv.DELIVERY_KEY, F.lit(True).alias("_acked")), dv.DELIVERY_KEY, "full_outer"
+    )
+    is_owed, is_acked = F.col("_owed").isNotNull(), F.col("_acked").isNotNull()
+    counts = _counts_per_pair(both, [
+        F.count_if(is_owed).alias("published"),
+        F.count_if(is_owed & is_acked).alias("acked"),
+        F.count_if(~is_owed).alias("strayAcks"),
+    ])
+    out = dv.delivery_pairs(log, starts).join(counts, ["queue", "subscriber"], "left")
     published = F.coalesce("published", F.lit(0)).cast("bigint")
     acked = F.coalesce("acked", F.lit(0)).cast("bigint")
     return out.select(
@@ -150,13 +161,15 @@ def _queue_ack_latencies(spark: SparkSession, root: str) -> DataFrame:
 
 def ack_latency_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per queue: acknowledged messages and the mean, median and largest wait for the first ack (seconds)."""
-    lat = _queue_ack_latencies(spark, root)
+    checkpoint_root(spark)
+    # Two small columns, read by the summary and by both histogram passes of the median.
+    lat = _queue_ack_latencies(spark, root).checkpoint(eager=True)
     stats = lat.groupBy("queue").agg(
         F.count("*").alias("acked"),
         (F.avg("micros") / F.lit(MICROS)).alias("meanSeconds"),
         (F.max("micros") / F.lit(MICROS)).alias("maxSeconds"),
     )
-    median = lower_quantile(lat, ["queue"], "micros", 0.5, name="p50")
+    median = lower_quantile(lat, ["queue"], "micros", 0.5, name="p50", materialize=False)
     return stats.join(median, "queue").select(
         "queue", "acked", "meanSeconds", (F.col("p50") / F.lit(MICROS)).alias("p50Seconds"), "maxSeconds"
     )
