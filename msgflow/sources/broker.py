@@ -19,7 +19,6 @@ a lazy DataFrame may be evaluated more than once.  Destructive receiving is
 from __future__ import annotations
 
 import importlib
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -225,6 +224,17 @@ FRAME_SCHEMA = (
 COUNT_SCHEMA = "destination string, frames bigint, chunks bigint"
 
 
+def arrow_filesystem(path: str):
+    """A pyarrow filesystem and path for a Hadoop-style path (``s3a://``, ``file:/``, plain)."""
+    from pyarrow import fs as pafs
+
+    if "://" in path:
+        return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    return pafs.LocalFileSystem(), path
+
+
 def _receive_and_land(settings: dict, landing: str, chunk_size: int, timeout_ms: int):
     """Executor side of ingest: per destination, receive chunks, land each, then acknowledge it."""
 
@@ -232,9 +242,8 @@ def _receive_and_land(settings: dict, landing: str, chunk_size: int, timeout_ms:
         import pandas as pd
         import pyarrow as pa
         import pyarrow.parquet as pq
-        from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(landing if "://" in landing else f"file://{landing}")
+        filesystem, base = arrow_filesystem(landing)
         for batch in batches:
             for destination in batch["destination"]:
                 client = open_client(settings, destination)
@@ -307,13 +316,8 @@ def ingest(spark: SparkSession, root: str, destinations: list[str], chunk_size:
     settings = connection_settings(options)
     run_id = run_id or f"ingest-{uuid.uuid4().hex}"
     landing = f"{tables.table_path(root, 'landing')}/run={run_id}"
-    local = landing.split("://", 1)[1] if landing.startswith("file://") else landing
-    if "://" not in landing:
-        os.makedirs(local, exist_ok=True)
-    else:
-        from pyarrow import fs as pafs
-        filesystem, base = pafs.FileSystem.from_uri(landing)
-        filesystem.create_dir(base, recursive=True)
+    filesystem, base = arrow_filesystem(landing)
+    filesystem.create_dir(base, recursive=True)
     consumers = [(d, i) for d in destinations for i in range(max(1, consumers_per_destination))]
     dests = spark.createDataFrame(consumers, "destination string, consumer int")
     dests = dests.repartition(max(1, len(consumers)), "destination", "consumer")

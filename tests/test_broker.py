@@ -102,3 +102,11 @@ def test_stream_to_broker_sends_every_row(spark, tmp_path):
     q.awaitTermination()
     sent = sorted(tuple(s) for c in calls(url) for s in c["sends"])
     assert sent == [("queue://orders.outbound", "[1,a]"), ("queue://orders.outbound", "[2,null]")]
+
+
+def test_ingest_accepts_a_uri_style_store_root(spark, store, tmp_path):
+    url = make_broker(str(tmp_path / "b"), {"queue://a": [frame("ID:1", "one", dest="queue://a")]})
+    root = f"file:{store}"
+    out = broker.ingest(spark, root, ["queue://a"], connection=STUB, brokerUrl=url)
+    assert [(r["frames"], r["landed"]) for r in out.collect()] == [(1, 1)]
+    assert tables.read_table(spark, root, "messages").count() == 1
