@@ -7,8 +7,9 @@ cycle's root is its smallest messageId.
 
 Roots and depths are found by *pointer jumping*: each round every linked
 message replaces its pointer by its pointer's pointer, so walks of any
-length finish in O(log depth) joins.  Messages whose walks reach a root
-leave the working set as soon as they do.  When a round finishes no walk,
+length finish in O(log depth) joins.  A walk that reaches a root keeps its
+answer and then serves as a shortcut for the walks still running.  When a
+round finishes no walk,
 every remaining message leads into a cycle (a walk to a root always has a
 message that finishes in each round); for those, a second jumping pass
 tracks the smallest id seen along the path to find each cycle's root, the
