@@ -11,9 +11,9 @@ length finish in O(log depth) joins.  A walk that reaches a root keeps its
 answer and then serves as a shortcut for the walks still running.  When a
 round finishes no walk, every remaining message leads into a cycle (a walk
 to a root always has a message that finishes in each round); for those, a
-second jumping pass
-tracks the smallest id seen along the path to find each cycle's root, the
-root's own pointer is cut, and the first pass runs again on that subgraph.
+second jumping pass tracks the smallest id seen along the path to find each
+cycle's root, the root's own pointer is cut, and the first pass runs again
+on that subgraph.
 
 Each round's state is checkpointed to the shared checkpoint folder, so the
 lineage stays short and lost executors only cost one round.
