@@ -91,33 +91,43 @@ def chains(messages: DataFrame) -> DataFrame:
 
 
 def _walk(links: DataFrame):
-    """Pointer jumping over ``links`` (node -> parent) with a full lookup table each round.
+    """Pointer jumping over ``links`` (node -> parent).
 
-    Returns ``(finished, stuck)`` where ``finished`` is ``(node, root,
-    depth)`` for walks that reached a root and ``stuck`` lists nodes whose
-    walks did not finish (they enter a cycle).
+    Only running walks are advanced each round; finished walks (node, root,
+    depth) are kept apart and used as lookup entries, so the side that is
+    joined and rewritten shrinks as walks finish.  Returns ``(finished,
+    stuck)``: ``finished`` is ``(node, root, depth)`` for walks that reached
+    a root, ``stuck`` lists the nodes whose walks enter a cycle.
     """
-    state = _checkpoint(links.select("node", F.col("parent").alias("ptr"), F.lit(1).alias("dist"),
-                                     F.lit(False).alias("done")))
+    running = _checkpoint(links.select("node", F.col("parent").alias("ptr"), F.lit(1).alias("dist")))
+    finished_parts: list[DataFrame] = []
     while True:
-        lookup = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("nptr"),
-                              F.col("dist").alias("ndist"), F.col("done").alias("ndone"))
-        stepped = state.join(lookup, "ptr", "left")
-        advance = ~F.col("done") & F.col("nptr").isNotNull()
-        finish_now = ~F.col("done") & F.col("nptr").isNull()
-        new_state = stepped.select(
+        entries = running.select(F.col("node").alias("ptr"), F.col("ptr").alias("nptr"),
+                                 F.col("dist").alias("ndist"), F.lit(False).alias("ndone"))
+        for part in finished_parts:
+            entries = entries.unionByName(part.select(F.col("node").alias("ptr"), F.col("root").alias("nptr"),
+                                                      F.col("depth").alias("ndist"), F.lit(True).alias("ndone")))
+        stepped = _checkpoint(running.join(entries, "ptr", "left"))
+        # A pointer with no entry is a root; an entry that is finished ends the walk too.
+        ends = stepped.where(F.col("nptr").isNull() | F.col("ndone")).select(
             "node",
-            F.when(advance, F.col("nptr")).otherwise(F.col("ptr")).alias("ptr"),
-            F.when(advance, F.col("dist") + F.col("ndist")).otherwise(F.col("dist")).alias("dist"),
-            (F.col("done") | finish_now | (advance & F.col("ndone"))).alias("done"),
-            (finish_now | (advance & F.col("ndone"))).alias("_new"),
+            F.coalesce("nptr", "ptr").alias("root"),
+            (F.col("dist") + F.coalesce("ndist", F.lit(0))).alias("depth"),
         )
-        new_state = _checkpoint(new_state)
-        progressed = new_state.where("_new").limit(1).count() > 0
-        state = new_state.drop("_new")
-        remaining = state.where(~F.col("done"))
-        if remaining.limit(1).count() == 0 or not progressed:
+        ends = _checkpoint(ends)
+        if ends.isEmpty():
             break
-    finished = state.where("done").select("node", F.col("ptr").alias("root"), F.col("dist").alias("depth"))
-    stuck = state.where(~F.col("done")).select("node")
-    return finished, stuck
+        finished_parts.append(ends)
+        running = _checkpoint(
+            stepped.where(F.col("nptr").isNotNull() & ~F.col("ndone")).select(
+                "node", F.col("nptr").alias("ptr"), (F.col("dist") + F.col("ndist")).alias("dist")
+            )
+        )
+        if running.isEmpty():
+            break
+    finished = None
+    for part in finished_parts:
+        finished = part if finished is None else finished.unionByName(part)
+    if finished is None:
+        finished = running.sparkSession.createDataFrame([], "node string, root string, depth int")
+    return finished, running.select("node")
