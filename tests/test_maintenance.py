@@ -97,3 +97,17 @@ def test_dead_letter_appends_before_acknowledging(spark, store):
     log = tables.read_table(spark, store, "messages")
     assert rows(log, ["queue", "messageId"]) == [("queue://DLQ.orders.inbound", "ID:p")]
     assert rows(tables.read_table(spark, store, "acks"), ["queue", "messageId"]) == [("queue://orders.inbound", "ID:p")]
+
+
+def test_compaction_keeps_rows_and_reduces_files(spark, store):
+    for i in range(6):  # six appends: six small files per destination
+        write_messages(spark, store, [message(f"ID:{i}-{j}", queue=q, enq=j) for j in range(3)
+                                      for q in (Q, TOPIC)])
+    cols = [f.name for f in tables.SCHEMAS["messages"].fields]
+    before = rows(tables.read_table(spark, store, "messages"), cols)
+    report = {r["queue"]: (r["filesBefore"], r["filesAfter"])
+              for r in maintenance.compact_log_files(spark, store, rows_per_file=10).collect()}
+    assert rows(tables.read_table(spark, store, "messages"), cols) == before
+    # At most ceil(18 / 10) = 2 files each; adaptive execution may merge small ones further.
+    for queue in (Q, TOPIC):
+        assert report[queue][1] <= 2 < report[queue][0]
