@@ -12,6 +12,7 @@ identical rows within a batch get different ones.
 from __future__ import annotations
 
 import json
+import sys
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -139,12 +140,23 @@ def publish_batches(batches: DataFrame, root: str, destination: str, stream_col:
     return record.select("publishId")
 
 
+def interactive() -> bool:
+    """Whether this driver runs in an interactive shell or notebook."""
+    return bool(getattr(sys, "ps1", None)) or "IPython" in sys.modules
+
+
 def preview_batch(batch: DataFrame, batch_id: int, audit_path: str, limit: int = PREVIEW_ROWS,
-                  console: bool = False) -> None:
-    """Record a micro-batch's id and first rows in an audit table (idempotent per batch)."""
+                  console: bool | None = None) -> None:
+    """Record a micro-batch's id and first rows in an audit table (idempotent per batch).
+
+    The rows are also printed when ``console`` is true, or by default when
+    the driver is interactive.
+    """
     sample = batch.limit(limit)
     sample.write.mode("overwrite").parquet(f"{audit_path.rstrip('/')}/batchId={batch_id}")
-    if console:
+    show = interactive() if console is None else console
+    if show:
+        print(f"micro-batch {batch_id}")
         sample.show(limit, truncate=False)
 
 
@@ -155,7 +167,7 @@ def read_previews(spark: SparkSession, audit_path: str, columns: list[str]) -> D
 
 
 def preview_stream(df: DataFrame, audit_path: str, checkpoint: str, limit: int = PREVIEW_ROWS,
-                   console: bool = False, trigger: dict | None = None) -> StreamingQuery:
+                   console: bool | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Write each micro-batch's id and first ``limit`` rows to ``audit_path`` instead of a console."""
 
     def preview(batch: DataFrame, batch_id: int) -> None:
@@ -166,7 +178,7 @@ def preview_stream(df: DataFrame, audit_path: str, checkpoint: str, limit: int =
 
 
 def relay(df: DataFrame, root: str, checkpoint: str, audit_path: str, topic: str = DEFAULT_RELAY_TOPIC,
-          limit: int = PREVIEW_ROWS, console: bool = False, trigger: dict | None = None,
+          limit: int = PREVIEW_ROWS, console: bool | None = None, trigger: dict | None = None,
           broker_options: dict | None = None) -> StreamingQuery:
     """Preview each micro-batch of an envelope stream and republish it, wrapped whole, to ``topic``.
 
