@@ -20,8 +20,10 @@ class FolderClient:
             frames = json.load(f).get(destination, [])
         for frame in frames:
             for key in ("brokerTime", "receivedAt"):
-                if frame.get(key):
+                try:
                     frame[key] = datetime.fromisoformat(frame[key])
+                except (KeyError, TypeError, ValueError):
+                    pass  # left as given, e.g. a value that cannot be landed
         self.frames = frames
         self.calls = {"destination": destination, "received": 0, "acknowledged": 0, "sends": [], "closed": False}
 

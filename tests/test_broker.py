@@ -110,3 +110,14 @@ def test_ingest_accepts_a_uri_style_store_root(spark, store, tmp_path):
     out = broker.ingest(spark, root, ["queue://a"], connection=STUB, brokerUrl=url)
     assert [(r["frames"], r["landed"]) for r in out.collect()] == [(1, 1)]
     assert tables.read_table(spark, root, "messages").count() == 1
+
+
+def test_ingest_never_acknowledges_when_landing_fails(spark, store, tmp_path):
+    bad = frame("ID:1", "one", dest="queue://a")
+    bad["brokerTime"] = "not a time"  # made up for the test: this frame cannot be written
+    url = make_broker(str(tmp_path / "b"), {"queue://a": [bad]})
+    with pytest.raises(Exception):
+        broker.ingest(spark, store, ["queue://a"], connection=STUB, brokerUrl=url)
+    made = calls(url)
+    assert made and all(c["acknowledged"] == 0 and c["closed"] for c in made)
+    assert tables.read_table(spark, store, "messages").count() == 0
