@@ -3,8 +3,9 @@
 Every micro-batch is published under ``publishId = <query id>:<batch id>``.
 The query id lives in the checkpoint, so it survives restarts, and a new
 checkpoint (whose batch ids restart at 0) gets a new one.  Before a batch
-is appended, the log's destination partition and the ``publishes`` record
-are checked for that publish id; a replayed batch is skipped.  Message ids
+is appended, the ``publishes`` record is checked for that publish id, and
+for the first batch after a (re)start also the destination's log partition
+(the only batch that can be a replay); a replayed batch is skipped.  Message ids
 are ``ID:<publishId>:<position>``: a replay would produce the same ids, and
 identical rows within a batch get different ones.
 """
@@ -27,13 +28,16 @@ from msgflow.sinks.queue import log_rows
 PREVIEW_ROWS = 20
 
 
-def already_published(spark: SparkSession, root: str, publish_id: str, destination: str) -> bool:
-    """Whether ``publish_id`` has rows in the destination's log partition or in the publish record."""
+def already_published(spark: SparkSession, root: str, publish_id: str, destination: str,
+                      check_log: bool = True) -> bool:
+    """Whether ``publish_id`` is in the publish record or (if ``check_log``) in the destination's log."""
     record = tables.read_table(spark, root, "publishes").where(
         (F.col("queue") == destination) & (F.col("publishId") == publish_id)
     )
     if not record.isEmpty():
         return True
+    if not check_log:
+        return False
     log = tables.read_table(spark, root, "messages").where(
         (F.col("queue") == destination) & (F.col("publishId") == publish_id)
     )
@@ -41,15 +45,17 @@ def already_published(spark: SparkSession, root: str, publish_id: str, destinati
 
 
 def publish_batch(batch: DataFrame, publish_id: str, root: str, destination: str,
-                  columns: list[str] | None = None, body_col: str | None = None) -> bool:
+                  columns: list[str] | None = None, body_col: str | None = None, check_log: bool = True) -> bool:
     """Append one micro-batch to the log unless ``publish_id`` was already published.
 
     Returns whether the batch was appended.  The log append comes first and
     the publish record second; a crash between the two is caught by the
-    log check on replay.
+    log check on replay.  Only the first batch a (re)started query runs can
+    be such a replay, so streams pass ``check_log=False`` for later batches
+    and then only read the small publish record.
     """
     spark = batch.sparkSession
-    if already_published(spark, root, publish_id, destination):
+    if already_published(spark, root, publish_id, destination, check_log):
         return False
     now = datetime.now(timezone.utc)
     tables.append_table(log_rows(batch, destination, publish_id, now, columns, body_col), root, "messages")
@@ -80,9 +86,10 @@ def write_stream(df: DataFrame, root: str, checkpoint: str, topic: str | None =
     ident: dict[str, str] = {}
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if "id" not in ident:
+        first = "id" not in ident
+        if first:
             ident["id"] = query_id(checkpoint, spark)
-        publish_batch(batch, f"{ident['id']}:{batch_id}", root, destination, columns, body_col)
+        publish_batch(batch, f"{ident['id']}:{batch_id}", root, destination, columns, body_col, check_log=first)
 
     writer = df.writeStream.foreachBatch(publish).outputMode(output_mode).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -194,7 +201,8 @@ def relay(df: DataFrame, root: str, checkpoint: str, audit_path: str, topic: str
     ident: dict[str, str] = {}
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if "id" not in ident:
+        first = "id" not in ident
+        if first:
             ident["id"] = query_id(checkpoint, spark)
         batch = batch.persist()
         try:
@@ -204,7 +212,8 @@ def relay(df: DataFrame, root: str, checkpoint: str, audit_path: str, topic: str
 
                 publish_to_broker(batch, ENVELOPE_COLUMNS, topic=topic, **broker_options)
             else:
-                publish_batch(batch, f"{ident['id']}:{batch_id}", root, destination, ENVELOPE_COLUMNS)
+                publish_batch(batch, f"{ident['id']}:{batch_id}", root, destination, ENVELOPE_COLUMNS,
+                              check_log=first)
         finally:
             batch.unpersist()
 
