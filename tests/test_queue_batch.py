@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -88,3 +90,13 @@ def test_identical_rows_become_distinct_messages_and_round_trip(spark, store):
     assert all(r["messageId"].startswith("ID:") and r["messageKind"] == "text" for r in rows)
     back = read_queue(spark, store, "orders.outbound")
     assert sorted(r["content"] for r in back.collect()) == ["[1,x,y]", "[1,x,y]", "[2,null]"]
+
+
+def test_awkward_document_bodies_round_trip_whole(spark, data_dir, store):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text")
+    write_queue(docs, store, "docs")
+    back = [r["content"] for r in read_queue(spark, store, "docs").collect()]
+    sent = Counter(r["text"] if r["text"] is not None else "null" for r in docs.collect())
+    assert all(b.startswith("[") and b.endswith("]") for b in back)
+    assert Counter(b[1:-1] for b in back) == sent
+    assert max(len(b) for b in back) > 30_000
