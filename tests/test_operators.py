@@ -108,6 +108,7 @@ def test_json_fields_of_awkward_bodies(spark, store):
         "ID:6": "",
         "ID:7": None,
         "ID:8": '  {"OrderId": 9, "orderId": 10}  ',
+        "ID:9": '{"orderId": 3, "qty": "3", "amount": "12.5"}',
     }
     write_messages(spark, store, [message(k, content=v) for k, v in bodies.items()])
     got = {r["messageId"]: r.asDict() for r in log_reports.body_json_fields(spark, store).collect()}
@@ -118,6 +119,7 @@ def test_json_fields_of_awkward_bodies(spark, store):
     for mid in ("ID:4", "ID:5", "ID:6", "ID:7"):
         assert not got[mid]["parsed"] and all(got[mid][k] is None for k in ("orderId", "sku", "qty", "amount"))
     assert got["ID:8"]["parsed"] and got["ID:8"]["orderId"] == 10
+    assert got["ID:9"]["qty"] is None and str(got["ID:9"]["amount"]) == "12.50"
 
 
 def test_json_parsed_flag_matches_python_on_the_log(spark, data_dir):
