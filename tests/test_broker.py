@@ -55,7 +55,7 @@ def test_options_are_checked_before_any_data_moves(spark, tmp_path):
     with pytest.raises(ValueError):
         broker.connection_settings({"connection": STUB})
     with pytest.raises(ValueError):
-        broker.connection_settings({"connection": "activemq", "brokerUrl": url})
+        broker.connection_settings({"connection": "no-such-broker", "brokerUrl": url})
     with pytest.raises(ValueError):
         broker.connection_settings({"connection": STUB, "brokerUrl": url, "username": "u"})
     df = spark.createDataFrame([(1,)], "a int")
