@@ -170,6 +170,7 @@ def top_destinations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     counts = first_landing(_log(spark, root), ["queue"]).groupBy("queue").agg(F.count("*").alias("messages"))
     order = [F.col("messages").desc(), F.col("queue").asc()]
     top = counts.orderBy(*order).limit(n)
+    # Top-n is taken per task before one small merge; the ranking window then sees only n rows.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "queue", "messages")
 
 
