@@ -28,7 +28,7 @@ BANDS, ROWS = 40, 6
 #: Members of a group that shares one shingle union.
 GROUP = 32
 #: A family beyond these sizes is compared in pairs of blocks, each in a task of its own.
-BLOCK_DOCS, BLOCK_CHARS = 1024, 16 << 20
+BLOCK_DOCS, BLOCK_SHINGLES = 1024, 2_000_000
 
 _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -155,7 +155,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     sets = profiles.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("sample"), F.min_by("bands", "doc_id").alias("bands")
     )
-    links = _links(docs, sets.select("sample", "bands"), size, percent)
+    links = _links(docs, sets.select("sample", "n_shingles", "bands"), size, percent)
     joined = connected_components(links)
     samples = profiles.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("sample"))
     classes = samples.join(joined, F.col("sample") == F.col("node"), "left").select(
@@ -174,17 +174,12 @@ def _links(docs: DataFrame, samples: DataFrame, size: int, percent: int) -> Data
     members = members.unionByName(
         members.select(F.col("component").alias("node"), "component").distinct()
     )
-    texts = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("node")).select(
-        "doc_id", "text", F.col("component").alias("family")
+    blocks = members.join(samples.select(F.col("sample").alias("node"), "n_shingles"), "node").groupBy("component").agg(
+        F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
     )
-    chars = docs.join(members, F.col("doc_id") == F.col("node")).groupBy("component").agg(
-        F.count("*").alias("docs"), F.sum(F.length("text")).alias("chars")
-    )
-    blocks = chars.select(
-        F.col("component").alias("family"),
-        F.greatest(F.ceil(F.col("docs") / BLOCK_DOCS), F.ceil(F.col("chars") / BLOCK_CHARS)).cast("int").alias("blocks"),
-    )
-    return _compare(texts.join(blocks, "family"), size, percent)
+    members = members.join(blocks, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("family"), "blocks")
+    # Texts are too large to send everywhere or to sort, so each task looks its own rows up.
+    return _compare(docs.select("doc_id", "text").join(members.hint("shuffle_hash"), "doc_id"), size, percent)
 
 
 def _compare(texts: DataFrame, size: int, percent: int) -> DataFrame:
