@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
@@ -27,11 +27,13 @@ from msgflow.llm.hashing import slices
 #: Rests that wait in a task at once; their ids take about 8 KB each at most.
 POOL = 4096
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 800_000
 
-#: How the byte-level vocabulary splits a text before it merges bytes, for the characters of PLAIN.
-SPLIT = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-#: A character outside those that Python and the tokenizer sort alike; its text goes to the tokenizer whole.
+#: How the byte-level vocabulary splits a text before it merges bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Blanks next to other white space.
+BLANKS = ["  ", " \n", "\n ", " \t", "\t ", " \r", "\r "]
+#: A character outside those that all Unicode versions sort alike; its text goes to the tokenizer whole.
 UNUSUAL = re.compile(r"[^\t\n\r\x20-\x7e¡«»¿À-ɏΑ-Ρα-ωА-я‐-‧一-龥]")
 
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
@@ -56,7 +58,11 @@ def _byte_ranks(model: dict) -> dict[bytes, int] | None:
 
 
 class WordIds(dict):
-    """The ids of each word as little-endian 32-bit integers, encoded when first met."""
+    """The ids of each word after a blank as little-endian 32-bit integers, encoded when first met.
+
+    No token holds a blank after another character, so a text whose blanks all
+    stand alone falls apart into words that are encoded one by one.
+    """
 
     def __init__(self, vocabulary: str):
         super().__init__()
@@ -65,23 +71,26 @@ class WordIds(dict):
         ranks = _byte_ranks(json.loads(vocabulary)["model"])
         self.merge = self.encode
         if ranks:
-            merger = tiktoken.Encoding("words", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-            self.merge = lambda word: np.array(merger.encode_ordinary(word), dtype="<u4").tobytes()
+            merger = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+            self.merge = lambda text: array("I", merger.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= KNOWN_WORDS:
             self.clear()
-        self[word] = ids = self.merge(word)
+        self[word] = ids = self.merge(" " + word)
         return ids
 
     def ids(self, text: str) -> bytes:
         """The ids of a whole text."""
         if UNUSUAL.search(text):
             return self.encode(text)
-        return b"".join(map(self.__getitem__, SPLIT.findall(text)))
+        if text.endswith(" ") or any(pair in text for pair in BLANKS):
+            return self.merge(text)
+        first, *words = text.split(" ")
+        return self.merge(first) + b"".join(map(self.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
