@@ -88,4 +88,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to WARC files and read back, with its payload's size, digest and first copy."""
     archive = f"{checkpoint_root(spark)}/warc-{uuid.uuid4().hex}"
     warc.write_captures(table(spark, folder, "pages"), archive)
-    return warc.page_payloads(warc.assemble_captures(warc.read_records(spark, archive)))
+    records = warc.read_records(spark, archive)
+    # Payloads are measured as they are read; only metadata is still needed after that.
+    records = records.withColumn("payload", F.when(F.col("record_type") == "metadata", F.col("payload")))
+    return warc.page_payloads(warc.assemble_captures(records))

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgflow.llm.scratch import stored
+
 #: Every record ends with two line ends.
 RECORD_END = "\r\n\r\n"
 
@@ -176,16 +178,15 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     requests or metadata records of a capture the one with the smallest id is
     taken.  Requests and metadata without their response are left out.
     """
-    body = F.struct("record_type", "target_uri", "date", "refers_to", "stated_digest", "payload_bytes", "payload_digest", "payload")
-    main = records.where("record_type in ('response', 'revisit') and record_id is not null")
-    captures = main.select("record_id", body.alias("response")).dropDuplicates(["record_id"])
-    for kind in ("request", "metadata"):
-        side = records.where((F.col("record_type") == kind) & F.col("concurrent_to").isNotNull())
-        side = side.groupBy(F.col("concurrent_to").alias("record_id")).agg(
-            F.min_by(F.struct("record_id", "target_uri", "date", "payload"), "record_id").alias(kind)
-        )
-        captures = captures.join(side, "record_id", "left")
-    return captures
+    body = F.struct("record_id", "record_type", "target_uri", "date", "refers_to", "stated_digest", "payload_bytes", "payload_digest", "payload")
+    main = F.col("record_type").isin("response", "revisit")
+    capture = F.when(main, F.col("record_id")).when(F.col("record_type").isin("request", "metadata"), F.col("concurrent_to"))
+    one = lambda kind: F.min_by(F.when(kind, body), F.when(kind, F.col("record_id")))
+    captures = records.withColumn("capture", capture).where("capture is not null").groupBy("capture").agg(
+        one(main).alias("response"), one(F.col("record_type") == "request").alias("request"),
+        one(F.col("record_type") == "metadata").alias("metadata"),
+    )
+    return captures.where("response is not null").withColumnRenamed("capture", "record_id")
 
 
 def page_payloads(captures: DataFrame) -> DataFrame:
@@ -199,12 +200,11 @@ def page_payloads(captures: DataFrame) -> DataFrame:
         "record_id", page.alias("page_id"), "response.record_type", F.col("response.refers_to").alias("first"),
         "response.payload_bytes", "response.payload_digest",
     )
-    full = rows.where("record_type = 'response'").select(
-        F.col("record_id").alias("first"), F.col("page_id").alias("refers_to"),
-        F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest"),
-    )
-    again = F.col("record_type") == "revisit"
-    return rows.join(full, "first", "left").select(
-        "page_id", F.when(again, F.col("full_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
-        F.when(again, F.col("full_digest")).otherwise(F.col("payload_digest")).alias("payload_digest"), "record_type", "refers_to",
+    rows = stored(rows)
+    full = rows.where("record_type = 'response'")
+    again = rows.where("record_type = 'revisit'").select("page_id", "first", "record_type").join(
+        full.select(F.col("record_id").alias("first"), F.col("page_id").alias("refers_to"), "payload_bytes", "payload_digest"),
+        "first", "left",
     )
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return full.withColumn("refers_to", F.lit(None).cast("long")).select(columns).unionByName(again.select(columns))
