@@ -2,12 +2,14 @@
 
 Every micro-batch is published under ``publishId = <query id>:<batch id>``.
 The query id lives in the checkpoint, so it survives restarts, and a new
-checkpoint (whose batch ids restart at 0) gets a new one.  Before a batch
-is appended, the ``publishes`` record is checked for that publish id, and
-for the first batch after a (re)start also the destination's log partition
-(the only batch that can be a replay); a replayed batch is skipped.  Message ids
-are ``ID:<publishId>:<position>``: a replay would produce the same ids, and
-identical rows within a batch get different ones.
+checkpoint (whose batch ids restart at 0) gets a new one.  Message ids are
+``ID:<publishId>:<body digest>:<number>``, where the number tells equal bodies
+of a batch apart: a replay produces the same ids, whatever the order of its
+rows, and identical rows within a batch get different ones.
+
+Only the first batch after a (re)start can be a replay.  If the ``publishes``
+record has it, it was published in full.  Otherwise those of its messages that
+an interrupted append left in the log are skipped and the rest is added.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import json
 import sys
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,37 +30,36 @@ from msgflow.sinks.queue import log_rows
 PREVIEW_ROWS = 20
 
 
-def already_published(spark: SparkSession, root: str, publish_id: str, destination: str,
-                      check_log: bool = True) -> bool:
-    """Whether ``publish_id`` is in the publish record or (if ``check_log``) in the destination's log."""
-    record = tables.read_table(spark, root, "publishes").where(
-        (F.col("queue") == destination) & (F.col("publishId") == publish_id)
-    )
-    if not record.isEmpty():
-        return True
-    if not check_log:
-        return False
-    log = tables.read_table(spark, root, "messages").where(
-        (F.col("queue") == destination) & (F.col("publishId") == publish_id)
-    )
-    return not log.isEmpty()
+def batch_rows(batch: DataFrame, publish_id: str, destination: str, written_at: datetime,
+               columns: list[str] | None = None, body_col: str | None = None) -> DataFrame:
+    """The log rows of a micro-batch, with message ids that a replay gives again."""
+    rows = log_rows(batch, destination, publish_id, written_at, columns, body_col)
+    digest = F.md5(F.coalesce("content", F.lit("~")))
+    number = F.row_number().over(Window.partitionBy("_digest").orderBy("_digest"))
+    return rows.withColumn("_digest", digest).withColumn(
+        "messageId", F.concat_ws(":", F.lit("ID"), F.lit(publish_id), "_digest", number.cast("string"))
+    ).drop("_digest")
 
 
 def publish_batch(batch: DataFrame, publish_id: str, root: str, destination: str,
                   columns: list[str] | None = None, body_col: str | None = None, check_log: bool = True) -> bool:
-    """Append one micro-batch to the log unless ``publish_id`` was already published.
+    """Append one micro-batch to the log, leaving out what an earlier run of it has added.
 
-    Returns whether the batch was appended.  The log append comes first and
-    the publish record second; a crash between the two is caught by the
-    log check on replay.  Only the first batch a (re)started query runs can
-    be such a replay, so streams pass ``check_log=False`` for later batches
-    and then only read the small publish record.
+    Returns whether the batch still had to be published.  The log append comes
+    first and the publish record second.  Only the first batch that a
+    (re)started query runs can be a replay, so streams pass ``check_log=False``
+    for later ones, which then read neither table.
     """
     spark = batch.sparkSession
-    if already_published(spark, root, publish_id, destination, check_log):
-        return False
     now = datetime.now(timezone.utc)
-    tables.append_table(log_rows(batch, destination, publish_id, now, columns, body_col), root, "messages")
+    rows = batch_rows(batch, publish_id, destination, now, columns, body_col)
+    if check_log:
+        mine = (F.col("queue") == destination) & (F.col("publishId") == publish_id)
+        if not tables.read_table(spark, root, "publishes").where(mine).isEmpty():
+            return False
+        there = tables.read_table(spark, root, "messages").where(mine).select("messageId")
+        rows = rows.join(there, "messageId", "left_anti")
+    tables.append_table(rows, root, "messages")
     record = spark.createDataFrame(
         [(publish_id, destination, None, now)], tables.SCHEMAS["publishes"]
     )
@@ -102,28 +103,20 @@ def publish_batches(batches: DataFrame, root: str, destination: str, stream_col:
     ``batches`` holds rows of several micro-batches, identified by
     ``(stream_col, batch_col)``; ``row_cols`` identify a row within its
     batch and become part of its message id, so ids are stable without
-    sorting a batch.  Batches whose publish id is already in the
-    destination's log or publish record are skipped, as a live stream would
-    skip them.  Returns the ``(publishId)`` rows that were new.
+    sorting a batch.  Batches in the publish record are skipped, and so are rows
+    that are in the destination's log already.  Returns the ``(publishId)`` of
+    batches that added rows.
     """
     spark = batches.sparkSession
     pid = F.concat_ws(":", F.col(stream_col).cast("string"), F.col(batch_col).cast("string"))
     rows = batches.withColumn("_publishId", pid)
     candidates = rows.select("_publishId").distinct()
-    # Only the candidate ids are looked up in the destination's log partition
-    # and in the publish record; the log itself is scanned, never shuffled.
-    in_log = (
-        tables.read_table(spark, root, "messages")
-        .where(F.col("queue") == destination)
-        .select(F.col("publishId").alias("_publishId"))
-        .join(candidates, "_publishId", "left_semi")
-    )
     in_record = (
         tables.read_table(spark, root, "publishes")
         .where(F.col("queue") == destination)
         .select(F.col("publishId").alias("_publishId"))
     )
-    fresh = rows.join(in_log.unionByName(in_record).distinct(), "_publishId", "left_anti")
+    fresh = rows.join(in_record.distinct(), "_publishId", "left_anti")
     position = F.concat_ws(":", *[F.col(c).cast("string") for c in row_cols])
     now = datetime.now(timezone.utc)
     ts = F.lit(now).cast("timestamp")
@@ -138,7 +131,15 @@ def publish_batches(batches: DataFrame, root: str, destination: str, stream_col:
         F.col("_publishId").alias("publishId"),
         ts.alias("landedAt"),
     )
-    out = out.checkpoint(eager=True)
+    # An interrupted run may have added some of a batch's rows.  Only the candidate
+    # ids are looked up in the destination's log partition, which is never shuffled.
+    there = (
+        tables.read_table(spark, root, "messages")
+        .where(F.col("queue") == destination)
+        .join(candidates.withColumnRenamed("_publishId", "publishId"), "publishId", "left_semi")
+        .select("messageId")
+    )
+    out = out.join(there, "messageId", "left_anti").checkpoint(eager=True)
     tables.append_table(out, root, "messages")
     record = out.groupBy("publishId").agg(F.count("*").alias("messages")).select(
         "publishId", F.lit(destination).alias("queue"), "messages", ts.alias("publishedAt")

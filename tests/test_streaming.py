@@ -165,3 +165,38 @@ def test_dedup_stream_follows_chains_of_landings(spark, store):
     rows = spark.read.parquet(f"{store}/d").where(F.col("messageId") == "ID:1").orderBy("landedAt").collect()
     naive = [(at(0), "p1"), (at(day * 3.0), "pub-1")]
     assert [(r["landedAt"], r["publishId"]) for r in rows] == [(t.replace(tzinfo=None), p) for t, p in naive]
+
+
+def test_backlog_in_any_file_order_is_delivered_in_full_with_first_landings(spark, store):
+    day = 24 * 3600
+    for n in range(5, 0, -1):  # one file each, newest first
+        write_messages(spark, store, [message(f"ID:{n}", enq=n * 3 * day)])
+    write_messages(spark, store, [message("ID:x", content="second", enq=day, landed=9 * day, publish="pub-2")])
+    write_messages(spark, store, [message("ID:x", content="first", enq=day, landed=2 * day)])
+    stream = log_stream.read_stream(spark, store, queue="orders.inbound", maxFilesPerTrigger=1)
+    run(to_parquet(stream, f"{store}/out", f"{store}/ckpt"))
+    got = sorted((r["messageId"], r["content"]) for r in spark.read.parquet(f"{store}/out").collect())
+    want = sorted((r["messageId"], r["content"]) for r in read_queue(spark, store, "orders.inbound").collect())
+    assert got == want and ("ID:x", "first") in got and len(got) == 6
+
+
+def test_replay_completes_a_partly_appended_batch(spark, store):
+    destination = "queue://orders.outbound"
+    batch = spark.createDataFrame([(i // 2, "v") for i in range(10)], "k int, v string")
+    rows = publish.batch_rows(batch, "query:7", destination, at(0))
+    tables.append_table(rows.orderBy("messageId").limit(3), store, "messages")
+    assert publish.publish_batch(batch.repartition(3), "query:7", store, destination)
+    log = tables.read_table(spark, store, "messages")
+    assert log.count() == 10 and log.select("messageId").distinct().count() == 10
+    assert not publish.publish_batch(batch, "query:7", store, destination)
+    backfill = batch.selectExpr("'s' AS stream", "7 AS batch", "k", "v", "monotonically_increasing_id() AS seq").persist()
+    publish.publish_batches(backfill.where("seq % 2 = 0"), store, "queue://b", "stream", "batch", ["seq"], ["k", "v"])
+    assert tables.read_table(spark, store, "messages").where(F.col("queue") == "queue://b").count() == backfill.where("seq % 2 = 0").count()
+
+
+def test_event_time_job_stops_when_its_watermark_drops_rows(spark, store):
+    for n in (30, 20, 1, 2):  # days, in no landing order
+        write_messages(spark, store, [message(f"ID:{n}", enq=n * 86400)])
+    counts = event_time.windowed_counts_stream(log_stream.log_stream(spark, store, max_files_per_trigger=1))
+    with pytest.raises(event_time.RowsDropped):
+        event_time.await_complete(to_parquet(counts, f"{store}/w", f"{store}/c"))
