@@ -22,6 +22,7 @@ import importlib
 import uuid
 from datetime import datetime, timezone
 
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
@@ -228,14 +229,20 @@ def arrow_filesystem(path: str):
     """A pyarrow filesystem and path for a Hadoop-style path (``s3a://``, ``file:/``, plain)."""
     from pyarrow import fs as pafs
 
-    if "://" in path:
+    if "://" in path and not path.startswith("file:"):
         return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
     if path.startswith("file:"):
-        path = path[len("file:"):]
+        path = "/" + path[len("file:"):].lstrip("/")
     return pafs.LocalFileSystem(), path
 
 
-def _receive_and_land(settings: dict, landing: str, chunk_size: int, timeout_ms: int):
+def shared_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme that this cluster's Hadoop settings give it, so every executor means the same place."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toString()
+
+
+def _receive_and_land(settings: dict, landing: str, chunk_size: int, timeout_ms: int, max_frames: int):
     """Executor side of ingest: per destination, receive chunks, land each, then acknowledge it."""
 
     def run(batches):
@@ -249,9 +256,9 @@ def _receive_and_land(settings: dict, landing: str, chunk_size: int, timeout_ms:
                 client = open_client(settings, destination)
                 frames = chunks = 0
                 try:
-                    while True:
+                    while frames < max_frames:
                         got = []
-                        while len(got) < chunk_size:
+                        while len(got) < min(chunk_size, max_frames - frames):
                             frame = client.receive(timeout_ms)
                             if frame is None:
                                 break
@@ -298,7 +305,7 @@ def _receive_and_land(settings: dict, landing: str, chunk_size: int, timeout_ms:
 
 def ingest(spark: SparkSession, root: str, destinations: list[str], chunk_size: int = 10_000,
            timeout_ms: int = 1000, run_id: str | None = None, consumers_per_destination: int = 1,
-           **options) -> DataFrame:
+           max_frames: int = 1_000_000, **options) -> DataFrame:
     """Receive from live destinations in parallel, land frames in the log, acknowledge after landing.
 
     Each destination is drained by one task in chunks of at most
@@ -309,20 +316,26 @@ def ingest(spark: SparkSession, root: str, destinations: list[str], chunk_size:
     landed again.  Returns per destination: frames received, messages
     landed and duplicates.
 
+    A consumer stops when the broker is idle for ``timeout_ms`` or after
+    ``max_frames`` frames, so messages reach the log even while a producer never
+    pauses; the next run takes the rest.  Frames that an earlier run acknowledged
+    but did not merge before it died are merged first.
+
     ``consumers_per_destination`` runs that many competing consumers (tasks)
     per queue, so a hot queue drains in parallel; keep it at 1 for durable
     topic subscriptions, which allow one connection per client id.
     """
     settings = connection_settings(options)
     run_id = run_id or f"ingest-{uuid.uuid4().hex}"
-    landing = f"{tables.table_path(root, 'landing')}/run={run_id}"
+    merge_leftovers(spark, root)
+    landing = shared_path(spark, f"{tables.table_path(root, 'landing')}/run={run_id}")
     filesystem, base = arrow_filesystem(landing)
     filesystem.create_dir(base, recursive=True)
     consumers = [(d, i) for d in destinations for i in range(max(1, consumers_per_destination))]
     dests = spark.createDataFrame(consumers, "destination string, consumer int")
     dests = dests.repartition(max(1, len(consumers)), "destination", "consumer")
     # Receiving is destructive, so it runs exactly once, as its own action.
-    dests.mapInPandas(_receive_and_land(settings, landing, chunk_size, timeout_ms), COUNT_SCHEMA).write.format(
+    dests.mapInPandas(_receive_and_land(settings, landing, chunk_size, timeout_ms, max_frames), COUNT_SCHEMA).write.format(
         "noop"
     ).mode("overwrite").save()
     merged = merge_landing(spark, root, run_id)
@@ -337,22 +350,46 @@ def ingest(spark: SparkSession, root: str, destinations: list[str], chunk_size:
                       (frames - landed).alias("duplicates"))
 
 
+def merge_leftovers(spark: SparkSession, root: str) -> list[str]:
+    """Merge the landed frames of runs that ended between acknowledging and merging; return their ids.
+
+    A run's marker, written after its merge, tells how many files it merged.
+    """
+    filesystem, base = arrow_filesystem(shared_path(spark, tables.table_path(root, "landing")))
+    left = []
+    for folder in filesystem.get_file_info(FileSelector(base, allow_not_found=True)):
+        if not folder.base_name.startswith("run="):
+            continue
+        files = {f.base_name for f in filesystem.get_file_info(FileSelector(folder.path))}
+        landed = sum(name.endswith(".parquet") and name[0] not in "_." for name in files)
+        if landed and f"_merged-{landed}" not in files:
+            left.append(folder.base_name.removeprefix("run="))
+            merge_landing(spark, root, left[-1])
+    return left
+
+
+#: Message ids of one merge that are sent to every task; more are shuffled instead.
+BROADCAST_IDS = 1_000_000
+
+
 def merge_landing(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """Append a run's landed frames to the log, once per messageId; return landed counts per destination.
 
     Re-merging the same run adds nothing, so a run interrupted after
     landing can simply be merged again.
     """
-    path = f"{tables.table_path(root, 'landing')}/run={run_id}"
-    try:
-        frames = spark.read.schema(FRAME_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], "destination string, landed bigint")
+    path = shared_path(spark, f"{tables.table_path(root, 'landing')}/run={run_id}")
+    filesystem, base = arrow_filesystem(path)
+    files = [f.path for f in filesystem.get_file_info(FileSelector(base)) if f.path.endswith(".parquet") and f.base_name[0] not in "_."]
+    frames = spark.read.schema(FRAME_SCHEMA).parquet(path)
     first = frames.groupBy("messageId").agg(
         F.min(F.struct("receivedAt", "destination", "chunk", "seq", "body", "correlationId", "jmsType", "kind",
                        "brokerTime")).alias("f")
-    ).select("messageId", "f.*")
-    known = tables.read_table(spark, root, "messages").select("messageId").distinct()
+    ).select("messageId", "f.*").checkpoint(eager=True)
+    # The log is scanned for the new ids; its own ids are not shuffled unless there are too many new ones.
+    ids = first.select("messageId")
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+    known = tables.read_table(spark, root, "messages").select("messageId").join(ids, "messageId", "left_semi").distinct()
     fresh = first.join(known, "messageId", "left_anti")
     now = F.lit(datetime.now(timezone.utc)).cast("timestamp")
     rows = fresh.select(
@@ -361,6 +398,7 @@ def merge_landing(spark: SparkSession, root: str, run_id: str) -> DataFrame:
         F.col("brokerTime").alias("enqueuedAt"), F.lit(run_id).alias("publishId"), now.alias("landedAt"),
     ).checkpoint(eager=True)
     tables.append_table(rows, root, "messages")
+    filesystem.open_output_stream(f"{base}/_merged-{len(files)}").close()
     return rows.groupBy(F.col("queue").alias("destination")).agg(F.count("*").alias("landed"))
 
 

@@ -121,3 +121,23 @@ def test_ingest_never_acknowledges_when_landing_fails(spark, store, tmp_path):
     made = calls(url)
     assert made and all(c["acknowledged"] == 0 and c["closed"] for c in made)
     assert tables.read_table(spark, store, "messages").count() == 0
+
+
+def test_frames_acknowledged_before_a_crash_are_merged_by_the_next_run(spark, store, tmp_path, monkeypatch):
+    url = make_broker(str(tmp_path / "b"), {"queue://a": [frame("ID:1", "one", dest="queue://a")]})
+    with monkeypatch.context() as patch:
+        patch.setattr(broker, "merge_landing", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            broker.ingest(spark, store, ["queue://a"], connection=STUB, brokerUrl=url)
+    assert tables.read_table(spark, store, "messages").count() == 0
+    empty = make_broker(str(tmp_path / "c"), {})
+    broker.ingest(spark, store, ["queue://a"], connection=STUB, brokerUrl=empty).collect()
+    assert [r["messageId"] for r in tables.read_table(spark, store, "messages").collect()] == ["ID:1"]
+    assert broker.merge_leftovers(spark, store) == []
+
+
+def test_ingest_ends_while_the_producer_goes_on(spark, store, tmp_path):
+    url = make_broker(str(tmp_path / "b"), {"queue://a": [frame(f"ID:{i}", "x", dest="queue://a", t=i) for i in range(9)]})
+    out = broker.ingest(spark, store, ["queue://a"], chunk_size=2, max_frames=5, connection=STUB, brokerUrl=url)
+    assert [(r["frames"], r["landed"]) for r in out.collect()] == [(5, 5)]
+    assert calls(url)[0]["acknowledged"] == 5
