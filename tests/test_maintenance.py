@@ -95,7 +95,7 @@ def test_dead_letter_appends_before_acknowledging(spark, store):
     assert rows(poison, ["messageId", "dlq", "deliveries", "lastBody"]) == [("ID:p", "queue://DLQ.orders.inbound", 7, "try 7")]
     maintenance.dead_letter(spark, store, poison)
     log = tables.read_table(spark, store, "messages")
-    assert rows(log, ["queue", "messageId"]) == [("queue://DLQ.orders.inbound", "ID:p")]
+    assert rows(log, ["queue", "correlationId"]) == [("queue://DLQ.orders.inbound", "ID:p")]
     assert rows(tables.read_table(spark, store, "acks"), ["queue", "messageId"]) == [("queue://orders.inbound", "ID:p")]
 
 
@@ -111,3 +111,28 @@ def test_compaction_keeps_rows_and_reduces_files(spark, store):
     # At most ceil(18 / 10) = 2 files each; adaptive execution may merge small ones further.
     for queue in (Q, TOPIC):
         assert report[queue][1] <= 2 < report[queue][0]
+
+
+def test_dead_letters_are_messages_of_their_own(spark, store):
+    topic = "topic://alerts"
+    write_messages(spark, store, [message("ID:1", queue=topic, enq=10), message("ID:2", enq=10)])
+    write_subscriptions(spark, store, [(topic, "audit", 0), (topic, "ops", 0), (topic, "late", 99)])
+    poison = spark.createDataFrame(
+        [("ID:1", topic, "queue://DLQ.alerts", "b", None, None, "text", at(10)),
+         ("ID:2", "queue://orders.inbound", "queue://DLQ.orders.inbound", "b", "c", None, "text", at(10))],
+        "messageId string, destination string, dlq string, lastBody string, correlationId string, jmsType string, "
+        "kind string, brokerTime timestamp")
+    maintenance.dead_letter(spark, store, poison, run_id="dlq-1")
+    letters = {"queue://DLQ.alerts", "queue://DLQ.orders.inbound"}
+    for step in (lambda: None, lambda: maintenance.dedup_log(spark, store), lambda: maintenance.prune_log(spark, store)):
+        step()
+        pending = pending_deliveries(spark, store).collect()
+        assert {r["queue"] for r in pending} == letters
+    log = tables.read_table(spark, store, "messages").collect()
+    assert {r["correlationId"] for r in log} == {"ID:1", "ID:2"}
+
+
+def test_a_clean_log_needs_no_quarantine(spark, store, tmp_path):
+    write_messages(spark, store, [message("ID:1")])
+    assert maintenance.validate_log(spark, store, str(tmp_path / "v")).count() == 0
+    assert maintenance.quarantine_non_text(spark, store, str(tmp_path / "q")).count() == 0
