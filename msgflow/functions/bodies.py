@@ -13,12 +13,12 @@ def is_json_object(body: Column) -> Column:
     """True when ``body`` is exactly one JSON object (surrounding blanks allowed).
 
     ``json_object_keys`` alone stops after the first object, so trailing text
-    such as ``{"a": 1} junk`` would pass; wrapping the body in brackets and
-    requiring a valid one-element array rejects anything after the object.
+    such as ``{"a": 1} junk`` would pass.  The body is therefore put into an array
+    before a second element: only if it is one whole value are there two.
     """
-    wrapped = F.concat(F.lit("["), body, F.lit("]"))
+    wrapped = F.concat(F.lit("["), body, F.lit(",0]"))
     return F.coalesce(
-        (F.json_array_length(wrapped) == 1) & F.json_object_keys(body).isNotNull(), F.lit(False)
+        (F.json_array_length(wrapped) == 2) & F.json_object_keys(body).isNotNull(), F.lit(False)
     )
 
 
@@ -51,7 +51,7 @@ def bracket_fields(body: Column, n_leading: int) -> Column:
 
 # A relayed body wraps a whole envelope: [content,correlationId,jmsType,messageId,destination].
 # The last four commas delimit the headers, so the content may itself hold commas.
-WRAPPED_ENVELOPE = r"(?s)^\[(.*),([^,]*),([^,]*),(ID:[^,]*),((?:queue|topic)://[^,]*)\]$"
+WRAPPED_ENVELOPE = r"(?s)^\[(.*),([^,]*),([^,]*),(ID:[^,]*),((?:queue|topic)://[^,]*)\]\z"
 
 
 def unwrap_once(body: Column) -> Column:

@@ -5,13 +5,13 @@ from __future__ import annotations
 import json
 import math
 import random
-import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from msgflow import tables
+from msgflow.functions import bodies
 from msgflow.operators.bursts import idle_gap_bursts
 from msgflow.operators.chains import chains
 from msgflow.operators.stats import lower_quantile
@@ -71,16 +71,18 @@ def test_conversation_chains_match_brute_force_on_the_log(spark, data_dir):
     assert got == brute_chains(parent)
 
 
-WRAPPED = re.compile(r"^\[(.*),([^,]*),([^,]*),(ID:[^,]*),((?:queue|topic)://[^,]*)\]$", re.S)
+def wrapped_content(text):
+    """The content of a relayed envelope by string operations, or None."""
+    parts = text[1:-1].rsplit(",", 4)
+    if text[:1] != "[" or text[-1:] != "]" or len(parts) < 5 or not parts[3].startswith("ID:"):
+        return None
+    return parts[0] if parts[4].startswith(("queue://", "topic://")) else None
 
 
 def brute_unwrap(text):
     depth = 0
-    while text is not None:
-        match = WRAPPED.match(text)
-        if not match:
-            break
-        text, depth = match.group(1), depth + 1
+    while text is not None and (inner := wrapped_content(text)) is not None:
+        text, depth = inner, depth + 1
     return depth, text
 
 
@@ -213,3 +215,13 @@ def test_idle_gap_bursts_match_brute_force(spark):
             prev = s
         want.append((queue, start, n))
     assert [(q, n) for q, _, n in got] == [(q, n) for q, _, n in sorted(want)]
+
+
+def test_bodies_with_something_after_their_end_are_not_taken_whole(spark):
+    # Made-up bodies for the test.
+    rows = [('{"a":1}] junk',), ('{"a":1} junk',), (' {"a":1} ',), ('{"a":1},{"b":2}',), ("[1]",)]
+    got = spark.createDataFrame(rows, "b string").select(bodies.is_json_object(F.col("b"))).collect()
+    assert [r[0] for r in got] == [False, False, True, False, False]
+    wrapped = "[x,null,null,ID:1,queue://a]"
+    got = spark.createDataFrame([(wrapped,), (wrapped + "\n",)], "b string").select(bodies.unwrap_once(F.col("b"))).collect()
+    assert [r[0] for r in got] == ["x", None]
