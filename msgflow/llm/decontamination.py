@@ -43,10 +43,10 @@ def simhash(words: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """The items of a benchmark by length and by blocks of their fingerprints."""
 
-    def __init__(self, ids: list[int], texts: pa.Array):
+    def __init__(self, ids: list[int | None], texts: pa.Array):
         words, bounds = word_hashes(texts)
         shingles, ends = shingle_hashes(words, bounds, SHINGLE)
-        self.ids, self.sizes = np.array(ids, dtype=np.int64), np.diff(bounds)
+        self.ids, self.sizes = ids, np.diff(bounds)
         self.shingles = [Counter(shingles[ends[i]:ends[i + 1]].tolist()) for i in range(len(ids))]
         item = np.repeat(np.arange(len(ids)), np.diff(ends))
         order = np.argsort(shingles, kind="stable")
@@ -135,6 +135,7 @@ def _scan(docs: DataFrame, ids: list[int], texts: list[str]) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast((ids, texts))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64()] * 4 + [pa.float64()]
         index = ItemIndex(sent.value[0], pa.array(sent.value[1], pa.string()))
         for batch in batches:
             for part in slices(batch, "text"):
@@ -145,9 +146,9 @@ def _scan(docs: DataFrame, ids: list[int], texts: list[str]) -> DataFrame:
                 for i in np.unique(np.searchsorted(ends, hits, side="right") - 1):
                     found = index.search(words[bounds[i]:bounds[i + 1]], shingles[ends[i]:ends[i + 1]])
                     doc = part.column("doc_id")[int(i)].as_py()
-                    rows += [(doc, int(index.ids[k]), s, int(index.sizes[k]), a) for k, (a, s) in found.items()]
+                    rows += [(doc, index.ids[k], s, int(index.sizes[k]), a) for k, (a, s) in found.items()]
                 if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc_id", "item_id", "start_word", "n_words", "similarity"])
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "item_id", "start_word", "n_words", "similarity"])
 
     schema = "doc_id long, item_id long, start_word long, n_words long, similarity double"
     return docs.mapInArrow(scan, schema)

@@ -158,9 +158,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = _links(docs, sets.select("sample", "n_shingles", "bands"), size, percent)
     joined = connected_components(links)
     samples = profiles.where("n_shingles > 0").groupBy(*key).agg(F.min("doc_id").alias("sample"))
-    classes = samples.join(joined, F.col("sample") == F.col("node"), "left").select(
+    # Stored, so that the join below can split the rows of a set with very many copies.
+    classes = stored(samples.join(joined, F.col("sample") == F.col("node"), "left").select(
         *key, F.coalesce("component", "sample").alias("component_id")
-    )
+    ))
     return profiles.select("doc_id", *key).join(classes, key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -143,7 +143,7 @@ def _records(lines: Iterator[bytes]) -> Iterator[tuple[bytes, bytes]]:
                 return
             parts.append(part)
             have += len(part) + 1
-        yield top, b"\n".join(parts)[:size]
+        yield top, b"\n".join([*parts, b""])[:size]
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
