@@ -138,9 +138,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     no text is labelled 1.
     """
     known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    known = docs.select("doc_id", "text").join(known, "doc_id")
     shares = known.agg(F.avg("quality")).first()[0]
-    good = _measured(about(known.where("quality = 1"), sample))
+    # The sample is bounded, so its ids fit in every task and texts are never shuffled to meet them.
+    trusted = about(known.where("quality = 1").select("doc_id"), sample)
+    good = _measured(docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id"))
     if not len(good):
         return None
     prior = min(max(float(shares), 0.01), 0.99)

@@ -69,7 +69,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     are there.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
-    known = about(docs.select("doc_id", "text").join(known, "doc_id"), sample).select("text", "toxic")
+    # The sample is bounded, so its ids fit in every task and texts are never shuffled to meet them.
+    known = docs.select("doc_id", "text").join(F.broadcast(about(known, sample)), "doc_id").select("text", "toxic")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, texts = np.zeros((2, CELLS), dtype=np.int32), np.zeros(2, dtype=np.int64)
