@@ -162,33 +162,83 @@ def append_table(df: DataFrame, root: str, name: str) -> None:
     writer.parquet(table_path(root, name))
 
 
-def replace_table(df: DataFrame, root: str, name: str) -> str | None:
-    """Rewrite a table, swapping it in only once the new copy is complete.
-
-    The new version is written beside the table first; only after that
-    write succeeds is the old folder renamed aside (kept as
-    ``<table>.parquet.replaced-<id>``, never deleted) and the new one moved
-    into place.  A failure during the write leaves the table untouched.
-    Returns the path the old version was kept under, if there was one.
+def files_of(rows: DataFrame) -> list[str]:
+    """The distinct data files named by ``rows``' column ``file`` (from ``input_file_name``)."""
+    return [row["file"] for row in rows.select("file").distinct().collect()]
+
+
+def read_files(spark: SparkSession, root: str, name: str, files: list[str]) -> DataFrame:
+    """Read only the given data files of a store table."""
+    jvm = spark.sparkContext._jvm
+    paths = [jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f)).toString() for f in files]
+    fs, target = _hadoop_path(spark, table_path(root, name))
+    reader = spark.read
+    if fs.getFileStatus(target).isDirectory():
+        reader = reader.option("basePath", table_path(root, name))
+    df = reader.parquet(*paths)
+    return conform(df, SCHEMAS[name]) if name in SCHEMAS else df
+
+
+def replace_files(df: DataFrame, root: str, name: str, files: list[str]) -> str:
+    """Put the rows of ``df`` in place of a store table's data files ``files``.
+
+    ``files`` are names as ``input_file_name`` and ``DataFrame.inputFiles`` give
+    them; ``df`` must stem from exactly these files.  All other files stay, so
+    rows appended in the meantime are kept.
+
+    The new files are written beside the table and move in only when complete,
+    before the old ones leave.  A reader or a crash in between can thus see a
+    row twice but never miss one; reports take a message's first landing, a
+    delivery's first acknowledgement and a subscription's first registration,
+    so a repeated row does not change them.  If another rewrite took any of
+    ``files`` away, nothing is changed and an error is raised.  Returns the
+    folder that keeps the old files, which are never deleted.
     """
     spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
     if name in SCHEMAS:
         df = conform(df, SCHEMAS[name])
     target = table_path(root, name)
     tag = uuid.uuid4().hex[:12]
-    staged = f"{target}.next-{tag}"
-    writer = df.write.mode("errorifexists")
+    staged, kept = f"{target}.next-{tag}", f"{target}.replaced-{tag}"
     if name in PARTITIONED_BY:
-        writer = writer.partitionBy(PARTITIONED_BY[name])
-    writer.parquet(staged)
-    fs, target_path = _hadoop_path(spark, target)
-    _, staged_path = _hadoop_path(spark, staged)
-    kept = None
-    if fs.exists(target_path):
-        kept = f"{target}.replaced-{tag}"
-        _, kept_path = _hadoop_path(spark, kept)
-        if not fs.rename(target_path, kept_path):
-            raise OSError(f"could not move {target} aside")
-    if not fs.rename(staged_path, target_path):
-        raise OSError(f"could not move {staged} into place")
+        # A destination's rows meet in few tasks, which keeps files large; a hot one is split by size.
+        df.hint("rebalance", PARTITIONED_BY[name]).write.partitionBy(PARTITIONED_BY[name]).parquet(staged)
+    else:
+        df.write.parquet(staged)
+    fs, _ = _hadoop_path(spark, target)
+    target_path, staged_path, kept_path = (
+        fs.makeQualified(jvm.org.apache.hadoop.fs.Path(p)) for p in (target, staged, kept)
+    )
+    old = [fs.makeQualified(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(f))) for f in files]
+    if not all(fs.exists(f) for f in old):
+        raise OSError(f"another job rewrote {target} in the meantime")
+    if fs.exists(target_path) and fs.getFileStatus(target_path).isFile():
+        # A table given as one file becomes a folder; here alone the old rows must leave first.
+        fs.mkdirs(kept_path)
+        _move(jvm, fs, target_path, jvm.org.apache.hadoop.fs.Path(kept_path, target_path.getName()))
+        old = []
+    fs.mkdirs(target_path)
+    found = fs.listFiles(staged_path, True)
+    new = []
+    while found.hasNext():
+        path = found.next().getPath()
+        if path.getName()[0] not in "_.":
+            new.append(path)
+    for path in new:
+        _move(jvm, fs, path, _moved(jvm, path, staged_path, target_path))
+    for path in old:
+        _move(jvm, fs, path, _moved(jvm, path, target_path, kept_path))
+    fs.delete(staged_path, True)  # written above and empty by now
     return kept
+
+
+def _moved(jvm, path, source, destination):
+    """``path`` below ``source`` as the same path below ``destination``."""
+    return jvm.org.apache.hadoop.fs.Path(destination.toString() + path.toString()[len(source.toString()):])
+
+
+def _move(jvm, fs, path, destination) -> None:
+    fs.mkdirs(destination.getParent())
+    if not fs.rename(path, destination):
+        raise OSError(f"could not move {path.toString()} to {destination.toString()}")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from msgflow import tables
@@ -136,3 +139,55 @@ def test_a_clean_log_needs_no_quarantine(spark, store, tmp_path):
     write_messages(spark, store, [message("ID:1")])
     assert maintenance.validate_log(spark, store, str(tmp_path / "v")).count() == 0
     assert maintenance.quarantine_non_text(spark, store, str(tmp_path / "q")).count() == 0
+
+
+@pytest.mark.parametrize("job", [maintenance.dedup_log, maintenance.prune_log, maintenance.compact_log_files])
+def test_rows_appended_during_a_rewrite_stay(spark, store, monkeypatch, job):
+    for publish in ("p1", "p2"):
+        write_messages(spark, store, [message("ID:1", publish=publish), message("ID:2", publish=publish)])
+    write_acks(spark, store, [(Q, "", "ID:1", "r", 20)])
+    replace = tables.replace_files
+
+    def append_first(df, root, name, files):
+        if name == "messages":
+            write_messages(spark, store, [message("ID:new")])
+        return replace(df, root, name, files)
+
+    monkeypatch.setattr(tables, "replace_files", append_first)
+    job(spark, store)
+    found = rows(tables.read_table(spark, store, "messages"), ["messageId"])
+    assert found.count(("ID:new",)) == 1 and ("ID:2",) in found
+
+
+def test_a_rewrite_leaves_untouched_files_alone(spark, store):
+    write_messages(spark, store, [message("ID:1"), message("ID:1", publish="again")])
+    write_messages(spark, store, [message("ID:2"), message("ID:3", queue=TOPIC)])
+    before = set(tables.read_table(spark, store, "messages").inputFiles())
+    maintenance.dedup_log(spark, store)
+    after = set(tables.read_table(spark, store, "messages").inputFiles())
+    kept = spark.read.parquet(*[f.replace("%25", "%") for f in before & after])
+    assert {r["messageId"] for r in kept.collect()} == {"ID:2", "ID:3"}
+    maintenance.dedup_log(spark, store)
+    assert set(tables.read_table(spark, store, "messages").inputFiles()) == after
+
+
+def test_two_rewrites_of_the_same_files_do_not_both_succeed(spark, store):
+    write_messages(spark, store, [message("ID:1"), message("ID:1", publish="again")])
+    log = tables.read_table(spark, store, "messages")
+    files = log.inputFiles()
+    rest = log.limit(1).checkpoint()
+    tables.replace_files(rest, store, "messages", files)
+    with pytest.raises(OSError):
+        tables.replace_files(rest, store, "messages", files)
+    assert tables.read_table(spark, store, "messages").count() == 1
+
+
+def test_a_log_given_as_one_file_can_be_rewritten(spark, store, tmp_path):
+    one = spark.createDataFrame([message("ID:1"), message("ID:1", publish="again"), message("ID:2", queue=TOPIC)],
+                                tables.SCHEMAS["messages"]).toPandas()
+    os.makedirs(store)
+    one.to_parquet(tables.table_path(store, "messages"), coerce_timestamps="us")
+    for job in (maintenance.compact_log_files, maintenance.dedup_log):
+        job(spark, store)
+        assert {r["messageId"] for r in tables.read_table(spark, store, "messages").collect()} == {"ID:1", "ID:2"}
+    assert tables.read_table(spark, store, "messages").count() == 2
