@@ -4,13 +4,17 @@ Every read returns the same five nullable string columns, the *envelope*:
 ``content, correlationId, jmsType, messageId, queue``.  Every publish turns
 a row into one text body ``[v1,v2,...]``: the row's values in order,
 comma-separated, unquoted, with ``null`` for nulls.  Both are plain column
-expressions, so they stay inside whole-stage code generation.
+expressions, so they stay inside whole-stage code generation; ``value_text``
+renders the same text for writers that are handed Python rows.
 """
 
 from __future__ import annotations
 
+from base64 import b64encode
 from collections.abc import Mapping
+from datetime import timezone
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,6 +105,42 @@ def render_row(df: DataFrame, columns: list[str] | None = None) -> Column:
     return F.concat(F.lit("["), inner, F.lit("]"))
 
 
+def value_text(value, dtype: T.DataType) -> str:
+    """``render_value`` for one Python value, for writers that are handed rows instead of columns; null is ``null``."""
+    if value is None:
+        return "null"
+    if isinstance(dtype, T.BooleanType):
+        return "true" if value else "false"
+    if isinstance(dtype, T.BinaryType):
+        return b64encode(value).decode()
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return _float_text(np.float32(value) if isinstance(dtype, T.FloatType) else np.float64(value))
+    if isinstance(dtype, T.DecimalType):
+        return format(value, "f")
+    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        if isinstance(dtype, T.TimestampType):
+            value = value.astimezone(timezone.utc)
+        fraction = f"{value.microsecond:06d}".rstrip("0") or "0"
+        return f"{value:%Y-%m-%d %H:%M:%S}.{fraction}"
+    if isinstance(dtype, T.StructType):
+        return "[" + ",".join(value_text(v, f.dataType) for v, f in zip(value, dtype.fields, strict=True)) + "]"
+    if isinstance(dtype, T.ArrayType):
+        return "[" + ", ".join(value_text(v, dtype.elementType) for v in value) + "]"
+    if isinstance(dtype, (T.StringType, T.IntegralType, T.DateType)):
+        return str(value)
+    raise ValueError(f"render {dtype.simpleString()} columns with row_to_text first")
+
+
+def _float_text(value: np.floating) -> str:
+    """A float as the JVM prints it: plain from 0.001 to below ten million, else with an exponent."""
+    if not np.isfinite(value):
+        return "NaN" if np.isnan(value) else "Infinity" if value > 0 else "-Infinity"
+    if value == 0 or 1e-3 <= abs(value) < 1e7:
+        return np.format_float_positional(value, unique=True, trim="0")
+    digits, exponent = np.format_float_scientific(value, unique=True, trim="0").split("e")
+    return f"{digits}E{int(exponent)}"
+
+
 def row_to_text(df: DataFrame, columns: list[str] | None = None, keep: list[str] | None = None,
                 body_col: str = "body") -> DataFrame:
     """Render each row as a message body, keeping ``keep`` columns beside it."""

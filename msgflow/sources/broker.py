@@ -33,10 +33,11 @@ from pyspark.sql.datasource import (
     InputPartition,
     WriterCommitMessage,
 )
+from pyspark.sql.types import StringType, StructType
 
 from msgflow import tables
 from msgflow.functions.destinations import queue_dest, topic_dest
-from msgflow.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from msgflow.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, value_text
 
 ENVELOPE_DDL = ", ".join(f"{c} string" for c in ENVELOPE_COLUMNS)
 
@@ -127,9 +128,15 @@ class BrokerReader(DataSourceReader):
 
 
 class BrokerWriter(DataSourceWriter):
-    """Sends the ``text`` column of each row; one client per task, closed in every case."""
+    """Sends each row as one text message; one client per task, closed in every case.
 
-    def __init__(self, options: dict):
+    A table whose only column is a string ``text`` has its bodies ready; the rows
+    of any other are rendered as ``row_to_text`` does.
+    """
+
+    def __init__(self, options: dict, schema: StructType):
+        self.schema = schema
+        self.ready = schema.fieldNames() == ["text"] and isinstance(schema[0].dataType, StringType)
         self.settings = connection_settings(options)
         topic, queue = options.get("topic"), options.get("queue")
         if not topic and not queue:
@@ -141,7 +148,7 @@ class BrokerWriter(DataSourceWriter):
         sent = 0
         try:
             for row in iterator:
-                client.send(self.destination, row["text"])
+                client.send(self.destination, row["text"] if self.ready else value_text(row, self.schema))
                 sent += 1
         finally:
             client.close()
@@ -154,15 +161,15 @@ class SentMessage(WriterCommitMessage):
 
 
 class BrokerStreamWriter(DataSourceStreamWriter):
-    """Sends each micro-batch's ``text`` column; one client per task, closed in every case.
+    """Sends each micro-batch's rows as :class:`BrokerWriter` does.
 
     A live broker cannot take a message back, so a micro-batch replayed after
     a failure is sent again (at least once).  Use the log and
     :func:`msgflow.streaming.publish.write_stream` for replay-safe publishing.
     """
 
-    def __init__(self, options: dict):
-        self.sender = BrokerWriter(options)
+    def __init__(self, options: dict, schema: StructType):
+        self.sender = BrokerWriter(options, schema)
 
     def write(self, iterator):
         return self.sender.write(iterator)
@@ -192,14 +199,10 @@ class BrokerDataSource(DataSource):
     def writer(self, schema, overwrite):
         if overwrite:
             raise ValueError("a broker cannot be overwritten: use append mode")
-        if "text" not in schema.fieldNames():
-            raise ValueError("publish a 'text' column (see msgflow.functions.envelope.row_to_text)")
-        return BrokerWriter(dict(self.options))
+        return BrokerWriter(dict(self.options), schema)
 
     def streamWriter(self, schema, overwrite):
-        if "text" not in schema.fieldNames():
-            raise ValueError("publish a 'text' column (see msgflow.functions.envelope.row_to_text)")
-        return BrokerStreamWriter(dict(self.options))
+        return BrokerStreamWriter(dict(self.options), schema)
 
 
 def register(spark: SparkSession) -> None:

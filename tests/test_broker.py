@@ -141,3 +141,18 @@ def test_ingest_ends_while_the_producer_goes_on(spark, store, tmp_path):
     out = broker.ingest(spark, store, ["queue://a"], chunk_size=2, max_frames=5, connection=STUB, brokerUrl=url)
     assert [(r["frames"], r["landed"]) for r in out.collect()] == [(5, 5)]
     assert calls(url)[0]["acknowledged"] == 5
+
+
+def test_any_table_is_written_with_the_same_bodies_as_row_to_text(spark, tmp_path):
+    df = spark.sql("""
+        select * from values
+          (1, 'x,y', true, 1.5d, float(0.1), 12.30bd, timestamp'2026-11-02 01:02:03.45', date'2026-11-02', array(1, null), named_struct('a', 1e10d, 'b', null), X'01ff'),
+          (null, null, false, 1e-5d, float(3e9), -0.01bd, timestamp'2026-11-02 00:00:00', null, null, null, null),
+          (3, '', null, double('NaN'), float('-Infinity'), null, null, date'0999-01-01', array(), named_struct('a', 123456.0d, 'b', null), X'')
+        as t(i, text, flag, d, f, n, at, day, list, inner, raw)""")
+    sent = []
+    for name, publish in (("a", publish_to_broker), ("b", lambda df, **o: df.write.format("jms").mode("append").options(**o).save())):
+        url = make_broker(str(tmp_path / name), {})
+        publish(df, connection=STUB, brokerUrl=url, queue="orders.outbound")
+        sent.append(sorted(s[1] for c in calls(url) for s in c["sends"]))
+    assert len(sent[0]) == 3 and sent[0] == sent[1]
