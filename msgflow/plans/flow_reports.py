@@ -36,8 +36,8 @@ def burst_stats(spark: SparkSession, root: str, gap_minutes: float = 30.0) -> Da
     )
 
 
-def live_stream_idle_batches(spark: SparkSession, root: str, read_interval_ms: int = 1000) -> DataFrame:
-    """The micro-batches a live consumer would form from the received frames.
+def received_idle_batches(spark: SparkSession, root: str, read_interval_ms: int = 1000) -> DataFrame:
+    """The micro-batches of frames already received, as ``live_batches_stream`` forms them live.
 
     A batch of a destination ends when the broker stays silent for longer
     than ``read_interval_ms`` between two received frames.
@@ -111,7 +111,7 @@ SELECT queue, count(*) AS bursts, avg(messages) AS avgMessages, max(messages) AS
 FROM s GROUP BY queue
 """
 
-LIVE_STREAM_IDLE_BATCHES_SQL = """
+RECEIVED_IDLE_BATCHES_SQL = """
 WITH g AS (SELECT destination, receivedAt,
                   CASE WHEN lag(receivedAt) OVER w IS NULL
                          OR epoch_us(receivedAt) - epoch_us(lag(receivedAt) OVER w) > 1000000

@@ -353,6 +353,14 @@ def ingest(spark: SparkSession, root: str, destinations: list[str], chunk_size:
                       (frames - landed).alias("duplicates"))
 
 
+def frame_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Every frame that ingest runs receive, repeated deliveries included, as a stream."""
+    landing = shared_path(spark, tables.table_path(root, "landing"))
+    filesystem, base = arrow_filesystem(landing)
+    filesystem.create_dir(base, recursive=True)
+    return spark.readStream.schema(FRAME_SCHEMA).parquet(landing).drop("run")
+
+
 def merge_leftovers(spark: SparkSession, root: str) -> list[str]:
     """Merge the landed frames of runs that ended between acknowledging and merging; return their ids.
 

@@ -156,3 +156,19 @@ def test_any_table_is_written_with_the_same_bodies_as_row_to_text(spark, tmp_pat
         publish(df, connection=STUB, brokerUrl=url, queue="orders.outbound")
         sent.append(sorted(s[1] for c in calls(url) for s in c["sends"]))
     assert len(sent[0]) == 3 and sent[0] == sent[1]
+
+
+def test_live_frames_stream_in_batches_that_end_on_silence(spark, store, tmp_path):
+    from msgflow.streaming import event_time
+
+    for name, times in (("a", (1, 2, 3, 10, 11)), ("b", (50,))):
+        frames = [frame(f"ID:{t}", "x", dest="queue://a", t=t) for t in times]
+        url = make_broker(str(tmp_path / name), {"queue://a": frames})
+        broker.ingest(spark, store, ["queue://a"], connection=STUB, brokerUrl=url)
+        batches = event_time.live_batches_stream(broker.frame_stream(spark, store), interval_seconds=2, delay="0 seconds")
+        event_time.await_complete(
+            batches.writeStream.format("parquet").option("path", str(tmp_path / "out"))
+            .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start()
+        )
+    got = spark.read.parquet(str(tmp_path / "out")).collect()
+    assert sorted((r["batchStart"].second, r["batchEnd"].second, r["frames"]) for r in got) == [(1, 3, 3), (10, 11, 2)]

@@ -72,7 +72,7 @@ def test_more_reports_match_reference_sql(spark, data_dir, name, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", ["idle_gap_batches", "burst_stats", "live_stream_idle_batches"])
+@pytest.mark.parametrize("name", ["idle_gap_batches", "burst_stats", "received_idle_batches"])
 def test_burst_reports_match_reference_sql(spark, data_dir, name, folder):
     from msgflow.plans import flow_reports as FR
 
