@@ -256,7 +256,7 @@ def publish_batch_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_delivery_report(spark: SparkSession, root: str) -> DataFrame:
     """Messages with more than one log row: rows, landings and whether the copies agree."""
-    content = F.col("content")
+    content = F.sha2("content", 256)  # digests travel through the shuffle instead of whole bodies
     grouped = _log(spark, root).groupBy("messageId").agg(
         F.min("queue").alias("queue"),
         F.count("*").alias("rows"),
