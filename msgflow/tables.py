@@ -72,6 +72,39 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("receivedAt", TS),
         ]
     ),
+    "unsubscriptions": T.StructType(
+        [T.StructField("queue", S), T.StructField("clientId", S), T.StructField("unsubscribedAt", TS)]
+    ),
+    "subscription_periods": T.StructType(
+        [
+            T.StructField("queue", S),
+            T.StructField("clientId", S),
+            T.StructField("subscribedAt", TS),
+            T.StructField("unsubscribedAt", TS),
+            T.StructField("copies", L),
+        ]
+    ),
+    "settlements": T.StructType(
+        [
+            T.StructField("settlementId", L),
+            T.StructField("consumerId", S),
+            T.StructField("clientId", S),
+            T.StructField("outcome", S),
+            T.StructField("settledAt", TS),
+        ]
+    ),
+    "current_orders": T.StructType(
+        [
+            T.StructField("orderId", L),
+            T.StructField("sku", S),
+            T.StructField("qty", T.IntegerType()),
+            T.StructField("amount", T.DecimalType(12, 2)),
+            T.StructField("currency", S),
+            T.StructField("lastType", S),
+            T.StructField("messageId", S),
+            T.StructField("updatedAt", TS),
+        ]
+    ),
     "publishes": T.StructType(
         [
             T.StructField("publishId", S),
@@ -82,6 +115,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+SCHEMAS["unreadable_orders"] = SCHEMAS["messages"]
+
 # Tables written partitioned by destination, so a destination filter prunes files.
 PARTITIONED_BY = {"messages": "queue", "publishes": "queue"}
 

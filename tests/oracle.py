@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-STORE_TABLES = ["messages", "acks", "subscriptions", "outbox", "receipts"]
+STORE_TABLES = ["messages", "acks", "subscriptions", "outbox", "receipts", "unsubscriptions", "settlements"]
 
 
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
