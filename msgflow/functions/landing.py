@@ -5,11 +5,10 @@ a landing job re-run).  Its *first landing* is the row with the smallest
 ``landedAt``, then the smallest ``publishId``; identical rows count once.
 
 Rows that tie on both (possible when a landing job wrote two versions of
-a message in one run) are ordered by their headers (nulls first) and then
-by an MD5 digest of their body, so every report picks the same row.  The
-body digest is only computed by callers that read bodies; for the others
-tied rows with equal headers are interchangeable, and the body column stays
-out of their scan.
+a message in one run) are ordered by their headers and then by their body,
+nulls first and strings by code point, so every report picks the same row.
+For callers that read no bodies, tied rows with equal headers are
+interchangeable, and the body column stays out of their scan.
 
 This is an aggregation, not a window: ``min(struct(landedAt, publishId,
 ...))`` combines partially before the shuffle, so a messageId that landed a
@@ -28,37 +27,19 @@ ORDER = ["landedAt", "publishId"]
 HEADER_TIE_COLUMNS = ["correlationId", "jmsType", "queue", "messageKind", "enqueuedAt"]
 
 
-def body_digest():
-    """MD5 of a row's body: the last tie-breaker, used only by callers that read bodies."""
-    return F.md5(F.coalesce(F.col("content"), F.lit("~")))
-
-
 def first_landing(messages: DataFrame, columns: list[str] | None = None,
                   derived: dict | None = None) -> DataFrame:
     """Collapse ``messages`` to one row per ``messageId``.
 
     ``columns`` are the log columns to keep (default: all).  ``derived`` maps
-    new column names to expressions computed on each log row before the
-    shuffle (say, a body length instead of the body), so large values need
-    not be moved.
+    new column names to expressions over the body, computed on each log row.
     """
     derived = dict(derived or {})
     if columns is None:
         columns = [c for c in messages.columns if c != "messageId"]
     keep = [c for c in columns if c != "messageId"]
-    fields = [c for c in keep if c not in ORDER]
-    reads_bodies = "content" in keep or bool(derived)
-    tie = [F.col(c).alias(f"_tie_{c}") for c in HEADER_TIE_COLUMNS]
-    if reads_bodies:
-        tie.append(body_digest().alias("_tieBody"))
-    struct_cols = (
-        [F.col(c).alias(c) for c in ORDER]
-        + tie
-        + [F.col(c).alias(c) for c in fields]
-        + [e.alias(n) for n, e in derived.items()]
-    )
-    first = messages.groupBy("messageId").agg(F.min(F.struct(*struct_cols)).alias("_first"))
-    out = [F.col("messageId")] + [F.col(f"_first.{c}").alias(c) for c in keep] + [
-        F.col(f"_first.{n}").alias(n) for n in derived
-    ]
-    return first.select(*out)
+    order = ORDER + HEADER_TIE_COLUMNS + (["content"] if "content" in keep or derived else [])
+    fields = order + [c for c in keep if c not in order]
+    ranked = F.struct(*fields, *[e.alias(n) for n, e in derived.items()])
+    first = messages.groupBy("messageId").agg(F.min(ranked).alias("_first"))
+    return first.select("messageId", *[F.col(f"_first.{c}").alias(c) for c in [*keep, *derived]])

@@ -3,9 +3,7 @@
 Each report takes a Spark session and a store root and returns a lazy
 DataFrame.  Unless a report says otherwise it counts *messages*, i.e.
 distinct messageIds with the values of their first landing
-(:func:`msgflow.functions.landing.first_landing`).  Values derived from
-bodies (lengths, match flags, JSON keys) are computed per log row before
-that shuffle so bodies are not moved when only a number is needed.
+(:func:`msgflow.functions.landing.first_landing`).
 """
 
 from __future__ import annotations
@@ -384,7 +382,7 @@ WITH m AS (
     SELECT *, row_number() OVER (
       PARTITION BY messageId
       ORDER BY landedAt, publishId, correlationId NULLS FIRST, jmsType NULLS FIRST, queue NULLS FIRST,
-               messageKind NULLS FIRST, enqueuedAt NULLS FIRST, md5(coalesce(content, '~'))) AS rn
+               messageKind NULLS FIRST, enqueuedAt NULLS FIRST, content NULLS FIRST) AS rn
     FROM messages {condition}) WHERE rn = 1)
 """
 
