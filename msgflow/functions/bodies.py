@@ -37,6 +37,19 @@ def json_fields(body: Column, ddl_schema: str) -> Column:
     return F.when(is_json_object(body), F.from_json(body, ddl_schema))
 
 
+def strict_json(body: Column) -> Column:
+    """A JSON object body as a variant, which keeps the types of the text; null if it is not one."""
+    return F.try_parse_json(F.when(is_json_object(body), body))
+
+
+def field_type(parsed: Column, name: str) -> Column:
+    """``integer``, ``number``, ``string`` or another type of a top-level field of ``strict_json``; null if absent."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+    return (
+        F.when(kind == "BIGINT", "integer").when((kind == "DOUBLE") | kind.startswith("DECIMAL"), "number").otherwise(F.lower(kind))
+    )
+
+
 def bracket_fields(body: Column, n_leading: int) -> Column:
     """Split ``[f1,...,fn,rest]`` at its first ``n_leading`` commas.
 

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgflow import tables
-from msgflow.functions.bodies import is_json_object
+from msgflow.functions.bodies import field_type, strict_json
 from msgflow.functions.destinations import queue_dest
 from msgflow.functions.landing import first_landing
 
@@ -45,15 +47,14 @@ def order_of(body: Column) -> Column:
     Types are those of the JSON text: ``"4"`` and ``4.0`` are no integers.  An
     amount is rounded half up to two places.
     """
-    parsed = F.try_parse_json(F.when(is_json_object(body), body))
-    kind = lambda name: F.schema_of_variant(F.try_variant_get(parsed, f"$.{name}", "variant"))
+    parsed = strict_json(body)
     text = lambda name: F.try_variant_get(parsed, f"$.{name}", "string")
     order = F.struct(
         text("orderId").try_cast("bigint").alias("orderId"), text("sku").alias("sku"), text("qty").try_cast("int").alias("qty"),
         text("amount").try_cast("decimal(12,2)").alias("amount"), text("currency").alias("currency"),
     )
-    number = (kind("amount") == "BIGINT") | (kind("amount") == "DOUBLE") | kind("amount").startswith("DECIMAL")
-    typed = (kind("orderId") == "BIGINT") & (kind("qty") == "BIGINT") & number & (kind("sku") == "STRING") & (kind("currency") == "STRING")
+    allowed = {"orderId": ["integer"], "qty": ["integer"], "amount": ["integer", "number"], "sku": ["string"], "currency": ["string"]}
+    typed = reduce(and_, [field_type(parsed, name).isin(types) for name, types in allowed.items()])
     fits = order["orderId"].isNotNull() & order["qty"].isNotNull() & order["amount"].isNotNull()
     return F.when(typed & fits, order)
 

@@ -105,6 +105,16 @@ SCHEMAS: dict[str, T.StructType] = {
             T.StructField("updatedAt", TS),
         ]
     ),
+    "price_board": T.StructType(
+        [
+            T.StructField("queue", S),
+            T.StructField("symbol", S),
+            T.StructField("bid", T.DoubleType()),
+            T.StructField("ask", T.DoubleType()),
+            T.StructField("messageId", S),
+            T.StructField("quotedAt", TS),
+        ]
+    ),
     "publishes": T.StructType(
         [
             T.StructField("publishId", S),
