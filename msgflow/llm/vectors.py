@@ -26,8 +26,8 @@ SAMPLE = 20_000
 CELL, CENTRES = 1000, 2048
 #: Vectors of a block.
 BLOCK = 1024
-#: Standard deviations of a similar vector's distance to a border that still count as close.
-CLOSE = 2.5
+#: What rounding can add to a vector's distance from a border.
+ROUNDING = 1e-7
 
 
 def unit_rows(column: pa.Array, width: int) -> np.ndarray:
@@ -55,14 +55,15 @@ def fit_centres(rows: np.ndarray, cells: int, rounds: int = 12) -> np.ndarray:
 def visited(rows: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's home cell and which cells it visits, its home included.
 
-    Vectors with a cosine of ``least`` are ``sqrt(2 - 2 * least)`` apart, and along
-    the line between two centres typically by that over the root of the width.
+    Vectors with a cosine of ``least`` are ``sqrt(2 - 2 * least)`` apart.  Where a
+    border runs between them, one of the two is at most half of that away from it,
+    so of every such pair at least one vector visits the other's home.
     """
     cosine = rows @ centres.T
     home = cosine.argmax(axis=1)
     apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
-    near = CLOSE * np.sqrt((2 - 2 * least) / rows.shape[1])
-    return home, cosine[np.arange(len(rows)), home][:, None] - cosine <= near * apart[home]
+    near = np.sqrt(2 - 2 * least) / 2
+    return home, cosine[np.arange(len(rows)), home][:, None] - cosine <= near * apart[home] + ROUNDING
 
 
 def tied(links: np.ndarray) -> list[tuple[int, int]]:

@@ -124,6 +124,18 @@ def test_vectors_match_brute_force(spark):
     assert vectors.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_vectors_of_uneven_spread_match_brute_force_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL", 60)
+    random_ = np.random.default_rng(2)
+    spread = np.where(np.arange(128) < 3, 1, 0.02)
+    rows = (random_.normal(size=(900, 128)) * spread).astype(np.float32)
+    unit = rows.astype(float) / np.linalg.norm(rows.astype(float), axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = [(i, v.tolist()) for i, v in enumerate(rows)]
+    found = vectors.link_vectors(spark.createDataFrame(table, "vec_id long, embedding array<float>")).collect()
+    assert {r["vec_id"]: r["n_links"] for r in found} == dict(enumerate(links.tolist()))
+
+
 def test_leaks_are_found_in_any_place_and_clean_texts_left_alone(spark):
     draw = random.Random(3)
     words = lambda n: [f"w{draw.randrange(3000)}" for _ in range(n)]
