@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Stands for any words, or none, in a known sentence: a name or an address.
+ANY = "<any>"
+
 #: Identifiers and the public licence sentences that they stand for; colons and semicolons end a sentence too.
 SENTENCES = [
     ("apache-2", "Licensed under the Apache License, Version 2.0."),
@@ -32,8 +35,10 @@ SENTENCES = [
     ("bsd-source", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."),
     ("bsd-binary", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
                    "disclaimer in the documentation and/or other materials provided with the distribution."),
-    ("bsd-endorse", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
-                    "derived from this software without specific prior written permission."),
+    ("bsd-advertise", "All advertising materials mentioning features or use of this software must display the following acknowledgement:"),
+    # The holder's name comes first and may end the sentence early, as "Inc." does, so only what follows it is compared.
+    ("bsd-endorse", f"{ANY} may be used to endorse or promote products derived from this software without specific prior written permission."),
+    ("bsd-endorse", f"{ANY} may not be used to endorse or promote products derived from this software without specific prior written permission."),
     ("gpl-3", "This work is licensed under the GNU General Public License, version 3."),
     ("gpl-3", "Licensed under the GNU General Public License, version 3."),
     ("gpl-2", "Licensed under the GNU General Public License, version 2."),
@@ -42,6 +47,23 @@ SENTENCES = [
     ("gpl-redistribute", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
                          "Free Software Foundation;"),
     ("version-2-or-later", "either version 2 of the License, or (at your option) any later version."),
+    ("version-2.1-or-later", "either version 2.1 of the License, or (at your option) any later version."),
+    ("version-3-or-later", "either version 3 of the License, or (at your option) any later version."),
+    ("lgpl-redistribute", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                          "the Free Software Foundation;"),
+    ("lgpl-redistribute", "you can redistribute it and/or modify it under the terms of the GNU Library General Public License as published by "
+                          "the Free Software Foundation;"),
+    ("lgpl-2.1-or-later", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                          "the Free Software Foundation, either version 2.1 of the License, or (at your option) any later version."),
+    ("lgpl-3-or-later", "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+                        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("lgpl-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    ("lgpl-3", "Licensed under the GNU Lesser General Public License, version 3."),
+    ("agpl-redistribute", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+                          "the Free Software Foundation;"),
+    ("agpl-3-or-later", "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+                        "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("agpl-3", "Licensed under the GNU Affero General Public License, version 3."),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("cc-by-4", "Licensed under CC BY 4.0."),
     ("cc-by-4", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
@@ -50,25 +72,62 @@ SENTENCES = [
     ("cc-by-nc-4", "Licensed under CC BY-NC 4.0."),
     ("cc-by-nc-4", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("cc-by-nd-4", "Licensed under CC BY-ND 4.0."),
+    ("cc-by-nd-4", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("cc-by-nc-sa-4", "Licensed under CC BY-NC-SA 4.0."),
+    ("cc-by-nc-sa-4", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("cc-by-nc-nd-4", "Licensed under CC BY-NC-ND 4.0."),
+    ("cc-by-nc-nd-4", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("cc0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ("boost", "Distributed under the Boost Software License, Version 1.0."),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying "
+              'documentation covered by this license (the "Software") to use, reproduce, display, distribute, execute, and transmit the '
+              "Software, and to prepare derivative works of the Software, and to permit third-parties to whom the Software is furnished to "
+              "do so, all subject to the following:"),
+    ("zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and "
+             "redistribute it freely, subject to the following restrictions:"),
+    ("zlib", "Licensed under the zlib License."),
+    ("epl-1", f"This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 {ANY}"),
+    ("epl-2", f"This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 {ANY}"),
+    ("epl-2", f"This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0 {ANY}"),
+    ("epl-2", f"This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 {ANY}"),
     ("reserved", "All rights reserved."),
 ]
 
 #: Sequences of identifiers and the licence that each states, in order of precedence.
 RULES = [
+    (["bsd-permission", "bsd-source", "bsd-binary", "bsd-advertise", "bsd-endorse"], "BSD-4-Clause"),
     (["bsd-permission", "bsd-source", "bsd-binary", "bsd-endorse"], "BSD-3-Clause"),
     (["bsd-permission", "bsd-source", "bsd-binary"], "BSD-2-Clause"),
     (["permission-granted", "notice-included"], "MIT"),
     (["apache-2-grant", "apache-comply"], "Apache-2.0"),
     (["isc-permission"], "ISC"),
     (["gpl-3-or-later"], "GPL-3.0-or-later"),
+    (["gpl-redistribute", "version-3-or-later"], "GPL-3.0-or-later"),
     (["gpl-redistribute", "version-2-or-later"], "GPL-2.0-or-later"),
+    (["lgpl-3-or-later"], "LGPL-3.0-or-later"),
+    (["lgpl-redistribute", "version-3-or-later"], "LGPL-3.0-or-later"),
+    (["lgpl-2.1-or-later"], "LGPL-2.1-or-later"),
+    (["lgpl-redistribute", "version-2.1-or-later"], "LGPL-2.1-or-later"),
+    (["lgpl-redistribute", "version-2-or-later"], "LGPL-2.0-or-later"),
+    (["agpl-3-or-later"], "AGPL-3.0-or-later"),
+    (["agpl-redistribute", "version-3-or-later"], "AGPL-3.0-or-later"),
+    (["agpl-3"], "AGPL-3.0-only"),
+    (["lgpl-3"], "LGPL-3.0-only"),
+    (["lgpl-2.1"], "LGPL-2.1-only"),
     (["gpl-3"], "GPL-3.0-only"),
     (["gpl-2"], "GPL-2.0-only"),
     (["mpl-2"], "MPL-2.0"),
     (["apache-2"], "Apache-2.0"),
     (["apache-2-grant"], "Apache-2.0"),
     (["mit"], "MIT"),
+    (["unlicense"], "Unlicense"),
+    (["boost"], "BSL-1.0"),
+    (["zlib"], "Zlib"),
+    (["epl-2"], "EPL-2.0"),
+    (["epl-1"], "EPL-1.0"),
+    (["cc-by-nc-sa-4"], "CC-BY-NC-SA-4.0"),
+    (["cc-by-nc-nd-4"], "CC-BY-NC-ND-4.0"),
     (["cc-by-nc-4"], "CC-BY-NC-4.0"),
     (["cc-by-nd-4"], "CC-BY-ND-4.0"),
     (["cc-by-sa-4"], "CC-BY-SA-4.0"),
@@ -77,7 +136,7 @@ RULES = [
 ]
 
 #: Every known sentence holds one of these words; texts without any need no closer look.
-CLUES = r"(?i)licen[sc]e|permission|redistribution|copyright|free software|public domain|rights reserved"
+CLUES = r"(?i)licen[sc]e|permission|redistribution|copyright|free software|public domain|rights reserved|advertising materials"
 
 #: A sentence ends at closing punctuation before a blank, unless a single letter stands before it, at an empty line, and around
 #: a line that is a sentence by itself: it begins with a capital and ends with a full stop.
@@ -91,8 +150,18 @@ def normalised(sentence: Column) -> Column:
 
 def sentence_ids(text: Column) -> Column:
     """The identifiers of the known sentences of a text, in order."""
-    known = F.create_map(*[c for name, sentence in SENTENCES for c in (normalised(F.lit(sentence)), F.lit(name))])
-    return F.filter(F.transform(F.split(text, _ENDS), lambda s: F.try_element_at(known, normalised(s))), lambda i: i.isNotNull())
+    whole = [(name, sentence) for name, sentence in SENTENCES if ANY not in sentence]
+    known = F.create_map(*[c for name, sentence in whole for c in (normalised(F.lit(sentence)), F.lit(name))])
+    open_ended = [(name, *sentence.split(ANY)) for name, sentence in SENTENCES if ANY in sentence]
+
+    def identify(s: Column) -> Column:
+        fits = [
+            F.when(F.startswith(s, normalised(F.lit(start))) & F.endswith(s, normalised(F.lit(end))), F.lit(name))
+            for name, start, end in open_ended
+        ]
+        return F.coalesce(F.try_element_at(known, s), *fits)
+
+    return F.filter(F.transform(F.transform(F.split(text, _ENDS), normalised), identify), lambda i: i.isNotNull())
 
 
 def stated_licences(ids: Column) -> Column:

@@ -229,6 +229,37 @@ def test_licences_are_recognised_by_their_sentences(spark):
     assert [r["licences"] for r in found.collect()] == [["MIT"], [], [], ["BSD-2-Clause"], ["MPL-2.0", "CC-BY-NC-4.0"]]
 
 
+def test_licences_with_names_and_notices_of_further_licences(spark):
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions "
+        "are met:\n1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+        "disclaimer.\n2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution.\n3. Neither the name of {} nor the names of "
+        "its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    )
+    gnu = (
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public\nLicense as "
+        "published by the Free Software Foundation{} either\nversion {} of the License, or (at your option) any later version.\n"
+    )
+    eclipse = (
+        "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is available "
+        "at\nhttps://www.eclipse.org/legal/epl-2.0/\n"
+    )
+    texts = {  # holders are made up
+        bsd.format("Example Corp"): "BSD-3-Clause", bsd.format("Example, Inc."): "BSD-3-Clause",
+        bsd.format("the copyright holder"): "BSD-3-Clause",
+        gnu.format("Lesser", ";", "2.1"): "LGPL-2.1-or-later", gnu.format("Lesser", ",", "3"): "LGPL-3.0-or-later",
+        gnu.format("Affero", ",", "3"): "AGPL-3.0-or-later", eclipse: "EPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)": "BSL-1.0",
+        "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it and "
+        "redistribute it\nfreely, subject to the following restrictions:": "Zlib",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+    }
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [r["licences"] for r in found.collect()] == [[licence] for licence in texts.values()]
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     labels, docs = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("labels", "documents"))
