@@ -22,8 +22,15 @@ LEAST_QUALITY = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in a language: those that are null or hold no letter go."""
-    found = language.language_of(F.col("text"), language.learn_profiles(docs))
+    """Documents written in a language: those that are null or hold no letter go.
+
+    This holds as well when no document names its language, so that there is
+    no profile to compare with.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.where(language.has_letters(F.col("text")))
+    found = language.language_of(F.col("text"), profiles)
     return docs.where(found["lang_pred"] != language.UNDETERMINED)
 
 

@@ -132,6 +132,16 @@ def language_of(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     return predict(text)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text holds a letter of any script; false for null."""
+
+    @F.arrow_udf("boolean")
+    def look(column: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, text.as_py() or "")) for text in column], pa.bool_())
+
+    return look(text)
+
+
 def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id, lang_pred, score`` for every document; see ``language_of``."""
     return docs.select("doc_id", language_of(F.col("text"), profiles).alias("found")).select("doc_id", "found.*")

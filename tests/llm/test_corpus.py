@@ -70,6 +70,12 @@ def test_pipeline_stages_take_odd_and_empty_documents(spark, tables, tmp_path):
             assert out.columns == docs[kind].drop("n").columns and out.count() <= docs[kind].count()
 
 
+def test_documents_stay_when_none_names_its_language(spark):
+    texts = ["A clean text.", "Ein sauberer Text.", "чистый текст", "中文", "12 + 3", " ", "", None]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {0, 1, 2, 3}
+
+
 def test_near_duplicates_match_brute_force(spark):
     draw = random.Random(5)
     texts = []
