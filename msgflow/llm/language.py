@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgflow.llm.samples import about
+from msgflow.llm.samples import about_each
 
 #: N-grams of a profile, and so the largest distance of one n-gram.
 RANKS = 400
-#: Documents that the profiles are learnt from, at most about this many.
+#: Documents that each language's profile is learnt from, at most about this many.
 SAMPLE = 20_000
 UNDETERMINED = "und"
 
@@ -65,7 +65,8 @@ def ranked_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
 def learn_profiles(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndarray]:
     """Each language's most frequent n-grams, from documents with ``text`` and ``lang``.
 
-    At most about ``sample`` documents are read, picked by a hash of their id.
+    At most about ``sample`` documents of each language are read, picked by a hash
+    of their id, and all of a language that has fewer.
     Rows without a language or text are left out.  What reaches the driver is
     ``RANKS`` n-grams for each language.
     """
@@ -81,7 +82,7 @@ def learn_profiles(docs: DataFrame, sample: int = SAMPLE) -> dict[str, np.ndarra
             grams, counts = _added(parts)
             yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(grams), pa.string()), "gram": grams, "n": counts})
 
-    known = about(docs.where("lang is not null and text is not null"), sample)
+    known = about_each(docs.where("lang is not null and text is not null").select("doc_id", "lang", "text"), "lang", sample)
     counts = known.select("lang", "text").mapInArrow(count, "lang string, gram long, n long")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     top = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).withColumn("rank", rank).where(F.col("rank") <= RANKS)

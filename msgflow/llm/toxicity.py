@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgflow.llm.hashing import mix
-from msgflow.llm.samples import about
+from msgflow.llm.samples import about_each
 
-#: Labelled texts that training reads, at most about this many.
+#: Labelled texts of each class that training reads, at most about this many.
 SAMPLE = 20_000
 #: Characters of an n-gram, and the cells its hash can fall into.
 LENGTH, CELLS = 5, 1 << 20
@@ -63,14 +63,15 @@ def _present(table: np.ndarray, text: str | None) -> np.ndarray:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel | None:
     """Train on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    At most about ``sample`` labelled texts are read, picked by a hash of their
-    id, each of them whole.  The driver gets ``COUNTERS`` tables of counts and
+    At most about ``sample`` labelled texts of each class are read, picked by a hash
+    of their id, each of them whole, and all of a class that has fewer.  Each then
+    counts for as many as it was picked from.  The driver gets ``COUNTERS`` tables of counts and
     the chosen n-grams of each sampled text.  Returns None unless both classes
     are there.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
     # The sample is bounded, so its ids fit in every task and texts are never shuffled to meet them.
-    known = docs.select("doc_id", "text").join(F.broadcast(about(known, sample)), "doc_id").select("text", "toxic")
+    known = docs.select("doc_id", "text").join(F.broadcast(about_each(known, "toxic", sample)), "doc_id").select("text", "toxic", "share")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, texts = np.zeros((2, CELLS), dtype=np.int32), np.zeros(2, dtype=np.int64)
@@ -103,23 +104,27 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [_present(table, text).astype(np.int16).tobytes() for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic"), "found": found})
+            yield pa.RecordBatch.from_pydict({"toxic": batch.column("toxic"), "share": batch.column("share"), "found": found})
 
-    rows = known.mapInArrow(look, "toxic long, found binary").collect()
+    rows = known.mapInArrow(look, "toxic long, share double, found binary").collect()
     held = [np.frombuffer(r["found"], np.int16).astype(np.int64) for r in rows]
-    weights, bias = _regress(held, np.array([r["toxic"] for r in rows], dtype=float), ratio)
+    toxic, share = (np.array([r[c] for r in rows], dtype=float) for c in ("toxic", "share"))
+    weights, bias = _regress(held, toxic, 1 / share, ratio)
     return ToxicityModel(cells, weights * ratio, bias)
 
 
-def _regress(held: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression over the scaled presence of n-grams, with Adam steps."""
+def _regress(
+    held: list[np.ndarray], toxic: np.ndarray, counts_for: np.ndarray, ratio: np.ndarray, steps: int = 400
+) -> tuple[np.ndarray, float]:
+    """Logistic regression over the scaled presence of n-grams, with Adam steps; a text can count for several."""
+    part = counts_for / counts_for.sum()
     row = np.repeat(np.arange(len(held)), [len(h) for h in held])
     cell = np.concatenate([*held, np.zeros(0, np.int64)])
     value = ratio[cell]
     theta, first, second = np.zeros(len(ratio) + 1), np.zeros(len(ratio) + 1), np.zeros(len(ratio) + 1)
     for step in range(1, steps + 1):
         g = np.bincount(row, weights=theta[cell] * value, minlength=len(held)) + theta[-1]
-        error = (1 / (1 + np.exp(-np.clip(g, -30, 30))) - toxic) / len(held)
+        error = (1 / (1 + np.exp(-np.clip(g, -30, 30))) - toxic) * part
         slope = np.append(np.bincount(cell, weights=error[row] * value, minlength=len(ratio)), error.sum())
         slope[:-1] += 1e-5 * theta[:-1]
         first = 0.9 * first + 0.1 * slope

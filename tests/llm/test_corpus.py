@@ -266,6 +266,22 @@ def test_licences_with_names_and_notices_of_further_licences(spark):
     assert [r["licences"] for r in found.collect()] == [[licence] for licence in texts.values()]
 
 
+def test_rare_languages_and_labels_are_learnt_from_large_tables(spark):
+    # Made-up texts: four of 2,000 are German, and the same four are labelled toxic.
+    rare = ["du bist ein dummer esel und bleibst es", "so ein dummer esel bist du", "ein esel bleibt ein dummer esel", "dummer esel du"]
+    draw = random.Random(6)
+    words = "the cat that sat with this thing on that mat then went there with them".split()
+    texts = [" ".join(draw.choices(words, k=12)) for _ in range(1996)] + rare
+    rows = [(i, t, "de" if t in rare else "en", int(t in rare)) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic long")
+    profiles = language.learn_profiles(docs, sample=100)
+    alone = language.learn_profiles(docs.where("lang = 'de'"))
+    assert set(profiles) == {"de", "en"} and profiles["de"].tolist() == alone["de"].tolist()
+    model = toxicity.learn_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), sample=100)
+    scores = toxicity.score_toxicity(docs, model).where("score >= 0.7")
+    assert {r["doc_id"] for r in scores.collect()} == {1996, 1997, 1998, 1999}
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     labels, docs = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("labels", "documents"))
