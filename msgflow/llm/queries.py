@@ -12,7 +12,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.llm import decontamination, jaccard, language, licences, packing, quality, sharding, toxicity, vectors, warc
+from msgflow.llm import (
+    decontamination, jaccard, language, licences, packing, phrases, quality, repeats, sharding, spelling, toxicity, vectors, warc,
+)
 from msgflow.llm.samples import fold
 from msgflow.session import checkpoint_root
 
@@ -92,3 +94,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     # Payloads are measured as they are read; only metadata is still needed after that.
     records = records.withColumn("payload", F.when(F.col("record_type") == "metadata", F.col("payload")))
     return warc.page_payloads(warc.assemble_captures(records))
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every longer word with its near words and the form that it is probably a variant of."""
+    return spelling.group_variants(spelling.noisy_words(table(spark, folder, "documents")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes or more that start earlier."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))
