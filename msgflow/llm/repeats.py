@@ -12,16 +12,15 @@ two copies of a passage have the same anchors, and an anchor's text up to 68
 bytes to the left and 100 to the right covers every 100 bytes it stands for.
 Anchors whose 32 bytes occur once in the corpus are left out first, by a bit set
 of fixed size (when it is crowded, more anchors pass, never fewer).  Places with
-equal surroundings are compared as one.  Where too many different surroundings
-share an anchor, all are compared with the earliest, and those that share more
-with each other than with it form new, smaller groups.
+equal surroundings are compared as one.  Where very many
+different surroundings share an anchor, no task could sort them all; each 100 bytes
+around such an anchor are then hashed, and Spark finds where each hash comes first.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -245,38 +244,22 @@ def _scan_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"near": column["near"][some], "back": back[some], "on": on[some]})
 
 
-def _compare_with_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare rows with the earliest of their group, and give those that may share more with others a new key.
-
-    Two rows can only share more to the left with each other than with the earliest if both share
-    equally much with it and go on alike; the same holds to the right.  Both ways make a group.
-    """
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hash each 100 bytes around an anchor that hold its 32 bytes, and tell where they start."""
+    width, starts = LEFT + RIGHT, np.arange(LEFT + 1)
+    powers = np.array([pow(_BASE, k, 1 << 64) for k in range(width)], dtype=np.uint64)
+    inverse = np.array([pow(_BASE, -k, 1 << 64) for k in range(LEFT + 1)], dtype=np.uint64)
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        n, key = batch.num_rows, batch["key"].to_numpy().view(np.uint64)
-        before, after = _bytes(batch["before"], LEFT), _bytes(batch["after"], RIGHT)
         left, right = batch["left"].to_numpy(), batch["right"].to_numpy()
-        pair = np.arange(n), np.arange(n, 2 * n)
-        both = {name: np.concatenate([own, other]) for name, own, other in (
-            ("before", before, _bytes(batch["first_before"], LEFT)), ("left", left, batch["first_left"].to_numpy()),
-            ("after", after, _bytes(batch["first_after"], RIGHT)), ("right", right, batch["first_right"].to_numpy()),
-        )}
-        back, on = _shared(both["before"], *pair, both["left"]), _shared(both["after"], *pair, both["right"])
-        found = back + on >= LEAST
-        keep = [batch[name] for name in ("near", "doc_id", "at", "before", "after", "left", "right")]
-        for side, more, shared, to_left, to_right in ((1, left > back, back, back + 1, GRAM), (2, right > on, on, 0, on + 1)):
-            core = np.concatenate([
-                before * (np.arange(LEFT) < np.reshape(to_left, (-1, 1))), after * (np.arange(RIGHT) < np.reshape(to_right, (-1, 1)))
-            ], axis=1).astype(np.uint64) @ _WEIGHTS[:-2]
-            own = mix(core + key * _WEIGHTS[-1] + shared.astype(np.uint64) * _WEIGHTS[-2] + np.uint64(side))
-            # The match with the earliest row is told once.
-            told = found if side == 1 else np.zeros(n, dtype=bool)
-            some = pa.array(more | told)
-            yield pa.record_batch(
-                [pa.array(own.view(np.int64), mask=~more), *keep, pa.array(back, mask=~told), pa.array(on, mask=~told)],
-                ["key", "near", "doc_id", "at", "before", "after", "left", "right", "back", "on"],
-            ).filter(some)
+        text = np.concatenate([_bytes(batch["before"], LEFT)[:, ::-1], _bytes(batch["after"], RIGHT)], axis=1)
+        total = np.zeros((len(text), width + 1), dtype=np.uint64)
+        np.cumsum(_CODES[text] * powers, axis=1, out=total[:, 1:])
+        passage = mix((total[:, LEAST:LEAST + LEFT + 1] - total[:, :LEFT + 1]) * inverse).view(np.int64)
+        row, start = np.nonzero((starts >= LEFT - left[:, None]) & (starts + LEAST <= LEFT + right[:, None]))
+        yield pa.record_batch({
+            "passage": passage[row, start], "near": batch["near"].to_numpy()[row], "doc_id": batch["doc_id"].to_numpy()[row],
+            "start": batch["at"].to_numpy()[row] - LEFT + start, "back": LEFT - start,
+        })
 
 
 _PLACE = "key long, near long, doc_id long, at long"
@@ -285,23 +268,15 @@ _AROUND = f"{_PLACE}, before binary, after binary, left long, right long"
 
 def _matches(around: DataFrame) -> DataFrame:
     """How far the surroundings of anchors repeat earlier ones: ``near``, ``back``, ``on``."""
-    found = []
-    while True:
-        sizes = around.groupBy("key").agg(F.count("*").alias("size"), F.min(F.struct("doc_id", "at")).alias("first"))
-        crowded = stored(sizes.where(F.col("size") > GROUP))
-        small = around.join(crowded, "key", "left_anti")
-        small = small.repartition("key").sortWithinPartitions("key", "after", "right")
-        found.append(small.mapInArrow(_scan_groups, "near long, back long, on long"))
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        many = around.join(crowded, "key")
-        first = many.where(F.struct("doc_id", "at") == F.col("first")).select(
-            "key", *(F.col(name).alias(f"first_{name}") for name in ("before", "after", "left", "right"))
-        )
-        others = many.where(F.struct("doc_id", "at") != F.col("first")).drop("first", "size")
-        around = stored(others.join(first, "key").mapInArrow(_compare_with_first, f"{_AROUND}, back long, on long"))
-        found.append(around.where("on is not null").select("near", "back", "on"))
-        around = around.where("key is not null").drop("back", "on")
+    crowded = stored(around.groupBy("key").count().where(F.col("count") > GROUP).select("key"))
+    groups = around.join(crowded, "key", "left_anti").repartition("key").sortWithinPartitions("key", "after", "right")
+    matches = groups.mapInArrow(_scan_groups, "near long, back long, on long")
+    # A passage in very many texts costs one row per task here, whatever surrounds it.
+    passages = around.join(crowded, "key").mapInArrow(_passages, "passage long, near long, doc_id long, start long, back long")
+    place = F.struct("doc_id", "start")
+    first = passages.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = passages.join(first, "passage").where(place != F.col("first"))
+    return matches.unionByName(later.select("near", "back", (LEAST - F.col("back")).alias("on")))
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -123,7 +123,7 @@ def without_repeats(rows):
 @pytest.mark.parametrize("group", [2000, 3])
 @pytest.mark.parametrize("letters", ["ab", "abcdefgh ijk é"])
 def test_repeats_match_brute_force(spark, monkeypatch, group, letters):
-    monkeypatch.setattr(repeats, "GROUP", group)  # small groups: crowded anchors are split
+    monkeypatch.setattr(repeats, "GROUP", group)  # small groups: crowded anchors go by hashes
     draw = random.Random(6)
     some = lambda least, most: "".join(draw.choice(letters) for _ in range(draw.randrange(least, most)))  # made-up text
     passages = [some(30, 260) for _ in range(12)]
