@@ -106,7 +106,8 @@ def _bytes(column: pa.Array, width: int) -> np.ndarray:
 
 
 def _slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(36)).astype(np.int64)
+    """A hash's bit.  Anchors have low hashes, so it comes from the lower half."""
+    return ((hashes >> np.uint64(1)) % np.uint64(MARK_BITS)).astype(np.int64)
 
 
 def _anchor_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,7 +322,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     places = stored(texts.mapInArrow(_anchors(shared_bits(slots, MARK_BITS), False), _PLACE))
     # Anchors with more than one kind of surroundings need a closer look.
     varied = places.groupBy("key").agg(F.min("near").alias("least"), F.max("near").alias("most")).where("least != most")
-    varied = shared_bits(varied.select(F.shiftrightunsigned("key", 36).alias("slot")), MARK_BITS)
+    varied = shared_bits(varied.select((F.shiftrightunsigned("key", 1) % MARK_BITS).alias("slot")), MARK_BITS)
     around = texts.mapInArrow(_anchors(varied, True), _AROUND)
     rest = [F.first(name).alias(name) for name in ("key", "before", "after", "left", "right")]
     around = around.groupBy("near").agg(F.min(F.struct("doc_id", "at")).alias("place"), *rest).select("place.*", "near", "*").drop("place")
