@@ -12,9 +12,9 @@ two copies of a passage have the same anchors, and an anchor's text up to 68
 bytes to the left and 100 to the right covers every 100 bytes it stands for.
 Anchors whose 32 bytes occur once in the corpus are left out first, by a bit set
 of fixed size (when it is crowded, more anchors pass, never fewer).  Places with
-equal surroundings are compared as one.  Where very many
-different surroundings share an anchor, no task could sort them all; each 100 bytes
-around such an anchor are then hashed, and Spark finds where each hash comes first.
+equal surroundings are compared as one.  Where very many different surroundings
+share an anchor, no task could sort them all; each 100 bytes around such an anchor
+are then hashed, and Spark finds where each hash comes first.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from msgflow.llm.bitsets import is_set, shared_bits
 from msgflow.llm.hashing import mix, slices, text_buffer
-from msgflow.llm.scratch import stored
+from msgflow.llm.scratch import settled, stored
 
 #: Bytes of the shortest passage that counts as a repeat.
 LEAST = 100
@@ -39,7 +39,7 @@ GRAM = 32
 #: Text kept to the left and right of an anchor.
 LEFT, RIGHT = LEAST - GRAM, LEAST
 #: Surroundings of one anchor that a task compares at once.
-GROUP = 2000
+GROUP = 10_000
 #: Bits of the set of repeated anchors (32 MB).
 MARK_BITS = 1 << 28
 #: Bytes of text hashed at once, so that the work arrays stay in the processor's cache.
@@ -319,16 +319,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     texts = docs.where("doc_id is not null")
     slots = texts.select("text").mapInArrow(_anchor_slots, "slot long").groupBy("slot").count().where("count > 1")
-    places = stored(texts.mapInArrow(_anchors(shared_bits(slots, MARK_BITS), False), _PLACE))
+    places = settled(texts.mapInArrow(_anchors(shared_bits(slots, MARK_BITS), False), _PLACE))
     # Anchors with more than one kind of surroundings need a closer look.
     varied = places.groupBy("key").agg(F.min("near").alias("least"), F.max("near").alias("most")).where("least != most")
     varied = shared_bits(varied.select((F.shiftrightunsigned("key", 1) % MARK_BITS).alias("slot")), MARK_BITS)
     around = texts.mapInArrow(_anchors(varied, True), _AROUND)
     rest = [F.first(name).alias(name) for name in ("key", "before", "after", "left", "right")]
     around = around.groupBy("near").agg(F.min(F.struct("doc_id", "at")).alias("place"), *rest).select("place.*", "near", "*").drop("place")
-    around = stored(around.select("key", "near", "doc_id", "at", "before", "after", "left", "right"))
+    around = settled(around.select("key", "near", "doc_id", "at", "before", "after", "left", "right"))
     known = places.select("near", F.struct("doc_id", "at").alias("place"), F.lit(None).cast("long").alias("back"), F.lit(None).cast("long").alias("on"))
-    known = known.unionByName(_matches(around).select("near", F.lit(None).cast(known.schema["place"].dataType).alias("place"), "back", "on"))
+    known = known.unionByName(settled(_matches(around)).select("near", F.lit(None).cast(known.schema["place"].dataType).alias("place"), "back", "on"))
     known = known.groupBy("near").agg(
         F.min("place").alias("first"), F.count("place").alias("places"), F.max("back").alias("back"), F.max("on").alias("on")
     ).where("places > 1 or on is not null")
@@ -339,7 +339,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.greatest(F.col("at") - F.when(again, LEFT).otherwise(F.col("back")), F.lit(0)).alias("start"),
         (F.col("at") + F.when(again, RIGHT).otherwise(F.col("on"))).alias("end"),
     )
-    cuts = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    cuts = settled(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts")))
     return docs.join(cuts, "doc_id", "left").mapInArrow(
         _digest, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )

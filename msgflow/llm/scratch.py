@@ -21,3 +21,14 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(spark)}/tables-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """``stored``, for one of several large steps: the shuffle files of finished steps may go at once.
+
+    Spark deletes a finished job's shuffle files when the driver collects its
+    garbage, which can take half an hour, so that the disks hold all steps.
+    """
+    table = stored(df)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return table

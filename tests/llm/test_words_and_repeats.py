@@ -120,7 +120,7 @@ def without_repeats(rows):
     return out
 
 
-@pytest.mark.parametrize("group", [2000, 3])
+@pytest.mark.parametrize("group", [10_000, 3])
 @pytest.mark.parametrize("letters", ["ab", "abcdefgh ijk é"])
 def test_repeats_match_brute_force(spark, monkeypatch, group, letters):
     monkeypatch.setattr(repeats, "GROUP", group)  # small groups: crowded anchors go by hashes
