@@ -33,7 +33,9 @@ from msgflow.llm.scratch import stored
 
 LONGEST = 4
 #: Phrases that a task counts before it writes some out.
-HELD_PHRASES = 1_000_000
+HELD_PHRASES = 300_000
+#: Bytes of text whose words a task handles at once, unless one text is longer.
+SLICE_BYTES = 1 << 20
 #: Entries beyond which a container bursts into one for each second word.
 CONTAINER_PHRASES = 4096
 #: Bits of the set of frequent phrases (16 MB).
@@ -174,7 +176,7 @@ def _counter(sizes: tuple[int, ...], span: int, marks: Broadcast):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = PhraseTrie()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 words, word, piece, text = _split_words(part.column("text"))
                 if not len(word):
                     continue
