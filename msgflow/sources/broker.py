@@ -11,6 +11,9 @@ clientId=..., destination=...)``.  The client it returns must offer:
 * ``acknowledge()`` -> acknowledge every frame received so far;
 * ``send(destination, text)`` and ``close()``.
 
+A factory that also takes ``selector=`` gets a JMS message selector for filters on
+headers.
+
 Reads run on executors, one task per destination, and never acknowledge:
 a lazy DataFrame may be evaluated more than once.  Destructive receiving is
 :func:`ingest`, which lands frames in the log before acknowledging them.
@@ -18,7 +21,6 @@ a lazy DataFrame may be evaluated more than once.  Destructive receiving is
 
 from __future__ import annotations
 
-import importlib
 import uuid
 from datetime import datetime, timezone
 
@@ -27,64 +29,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource,
+    DataSourceArrowWriter,
     DataSourceReader,
-    DataSourceStreamWriter,
-    DataSourceWriter,
+    DataSourceStreamArrowWriter,
+    EqualTo,
+    In,
     InputPartition,
     WriterCommitMessage,
 )
 from pyspark.sql.types import StringType, StructType
 
 from msgflow import tables
-from msgflow.functions.destinations import queue_dest, topic_dest
-from msgflow.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA, value_text
+from msgflow.functions.batches import batch_texts
+from msgflow.functions.destinations import queue_dest, stream_sink_destination, topic_dest
+from msgflow.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from msgflow.sources.broker_stream import BrokerStreamReader
+from msgflow.sources.frames import arrow_filesystem, connection_settings, frame_table, open_client, takes_selector
 
 ENVELOPE_DDL = ", ".join(f"{c} string" for c in ENVELOPE_COLUMNS)
 
 
-def resolve_connection(name: str | None):
-    """Import the client factory named ``"package.module:callable"``."""
-    if not name or ":" not in name:
-        raise ValueError(
-            f"unknown connection {name!r}: name a client factory as 'package.module:callable'"
-        )
-    module, attr = name.split(":", 1)
-    return getattr(importlib.import_module(module), attr)
-
-
-def connection_settings(options: dict) -> dict:
-    """Validated connection options (checked on the driver, before any data moves)."""
-    url = options.get("brokerUrl") or options.get("brokerurl")
-    if not url:
-        raise ValueError("option 'brokerUrl' is required to reach a broker")
-    user = options.get("username") or ""
-    password = options.get("password") or ""
-    if bool(user) != bool(password):
-        raise ValueError("give both username and password, or neither")
-    connection = options.get("connection")
-    resolve_connection(connection)
-    return {
-        "connection": connection,
-        "brokerUrl": url,
-        "username": user or None,
-        "password": password or None,
-        "clientId": options.get("clientId") or options.get("clientid") or None,
-    }
-
-
-def open_client(settings: dict, destination: str):
-    factory = resolve_connection(settings["connection"])
-    return factory(
-        brokerUrl=settings["brokerUrl"], username=settings["username"], password=settings["password"],
-        clientId=settings["clientId"], destination=destination,
-    )
-
-
 def _destinations(options: dict) -> list[str]:
-    names = [n.strip() for n in (options.get("queue") or "").split(",") if n.strip()]
+    names = [n for n in (options.get("queue") or "").split(",") if n]
     if not names:
         raise ValueError("option 'queue' is required to read from a broker")
-    return [queue_dest(n) for n in names]
+    return list(dict.fromkeys(queue_dest(n) for n in names))
+
+
+#: Columns that a message selector can name, as JMS headers.
+SELECTABLE = {"correlationId": "JMSCorrelationID", "jmsType": "JMSType", "messageId": "JMSMessageID"}
 
 
 class DestinationPartition(InputPartition):
@@ -98,6 +71,7 @@ class BrokerReader(DataSourceReader):
     def __init__(self, options: dict):
         self.settings = connection_settings(options)
         self.destinations = _destinations(options)
+        self.selector = None
         self.timeout_ms = int(options.get("receiver.timeout", "3000"))
         self.on_non_text = options.get("onNonText") or options.get("onnontext") or "fail"
         if str(options.get("acknowledge", "false")).lower() == "true":
@@ -105,11 +79,30 @@ class BrokerReader(DataSourceReader):
         if self.on_non_text not in ("fail", "skip"):
             raise ValueError("onNonText must be 'fail' or 'skip'")
 
+    def pushFilters(self, filters):
+        """Open only the destinations that a filter on ``queue`` leaves, and let the broker compare headers.
+
+        Headers are compared by the broker if the client factory takes a ``selector``.
+        Spark applies all filters once more.
+        """
+        terms = []
+        for condition in filters:
+            column = condition.attribute[0] if isinstance(condition, (EqualTo, In)) else None
+            values = [condition.value] if isinstance(condition, EqualTo) else getattr(condition, "value", ())
+            if column == "queue":
+                self.destinations = [d for d in self.destinations if d in values]
+            elif column in SELECTABLE and isinstance(condition, EqualTo) and takes_selector(self.settings):
+                terms.append(f"{SELECTABLE[column]} = '" + str(condition.value).replace("'", "''") + "'")
+            yield condition
+        self.selector = " AND ".join(terms) or None
+
     def partitions(self):
         return [DestinationPartition(d) for d in self.destinations]
 
     def read(self, partition):
-        client = open_client(self.settings, partition.destination)
+        if partition is None:  # Spark asks so when there is no partition
+            return
+        client = open_client(self.settings, partition.destination, self.selector)
         try:
             while True:
                 frame = client.receive(self.timeout_ms)
@@ -127,29 +120,30 @@ class BrokerReader(DataSourceReader):
             client.close()
 
 
-class BrokerWriter(DataSourceWriter):
+class BrokerWriter(DataSourceArrowWriter):
     """Sends each row as one text message; one client per task, closed in every case.
 
     A table whose only column is a string ``text`` has its bodies ready; the rows
-    of any other are rendered as ``row_to_text`` does.
+    of any other are rendered as ``row_to_text`` does, a batch at a time.
     """
 
-    def __init__(self, options: dict, schema: StructType):
+    def __init__(self, options: dict, schema: StructType, destination: str | None = None):
         self.schema = schema
         self.ready = schema.fieldNames() == ["text"] and isinstance(schema[0].dataType, StringType)
         self.settings = connection_settings(options)
         topic, queue = options.get("topic"), options.get("queue")
-        if not topic and not queue:
+        if not topic and not queue and not destination:
             raise ValueError("option 'queue' or 'topic' is required to publish")
-        self.destination = topic_dest(topic) if topic else queue_dest(queue)
+        self.destination = destination or (topic_dest(topic) if topic else queue_dest(queue))
 
     def write(self, iterator):
         client = open_client(self.settings, self.destination)
         sent = 0
         try:
-            for row in iterator:
-                client.send(self.destination, row["text"] if self.ready else value_text(row, self.schema))
-                sent += 1
+            for batch in iterator:
+                for text in (batch.column(0) if self.ready else batch_texts(batch, self.schema)).to_pylist():
+                    client.send(self.destination, text)
+                    sent += 1
         finally:
             client.close()
         return SentMessage(sent)
@@ -160,16 +154,18 @@ class SentMessage(WriterCommitMessage):
         self.sent = sent
 
 
-class BrokerStreamWriter(DataSourceStreamWriter):
+class BrokerStreamWriter(DataSourceStreamArrowWriter):
     """Sends each micro-batch's rows as :class:`BrokerWriter` does.
 
     A live broker cannot take a message back, so a micro-batch replayed after
     a failure is sent again (at least once).  Use the log and
     :func:`msgflow.streaming.publish.write_stream` for replay-safe publishing.
+    ``topic`` wins over ``queue``; with neither, messages go to the default topic.
     """
 
     def __init__(self, options: dict, schema: StructType):
-        self.sender = BrokerWriter(options, schema)
+        destination = stream_sink_destination(options.get("topic"), options.get("queue"))
+        self.sender = BrokerWriter(options, schema, destination)
 
     def write(self, iterator):
         return self.sender.write(iterator)
@@ -196,6 +192,11 @@ class BrokerDataSource(DataSource):
             raise ValueError("the message envelope has a fixed schema; a user-supplied schema is not accepted")
         return BrokerReader(dict(self.options))
 
+    def streamReader(self, schema):
+        if schema != ENVELOPE_SCHEMA:
+            raise ValueError("the message envelope has a fixed schema; a user-supplied schema is not accepted")
+        return BrokerStreamReader(self.options)
+
     def writer(self, schema, overwrite):
         if overwrite:
             raise ValueError("a broker cannot be overwritten: use append mode")
@@ -206,7 +207,8 @@ class BrokerDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``format("jms")`` available in this session."""
+    """Make ``format("jms")`` available in this session, and let its reads see filters."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(BrokerDataSource)
 
 
@@ -228,17 +230,6 @@ FRAME_SCHEMA = (
 COUNT_SCHEMA = "destination string, frames bigint, chunks bigint"
 
 
-def arrow_filesystem(path: str):
-    """A pyarrow filesystem and path for a Hadoop-style path (``s3a://``, ``file:/``, plain)."""
-    from pyarrow import fs as pafs
-
-    if "://" in path and not path.startswith("file:"):
-        return pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-    if path.startswith("file:"):
-        path = "/" + path[len("file:"):].lstrip("/")
-    return pafs.LocalFileSystem(), path
-
-
 def shared_path(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme that this cluster's Hadoop settings give it, so every executor means the same place."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
@@ -250,7 +241,6 @@ def _receive_and_land(settings: dict, landing: str, chunk_size: int, timeout_ms:
 
     def run(batches):
         import pandas as pd
-        import pyarrow as pa
         import pyarrow.parquet as pq
 
         filesystem, base = arrow_filesystem(landing)
@@ -268,29 +258,7 @@ def _receive_and_land(settings: dict, landing: str, chunk_size: int, timeout_ms:
                             got.append(frame)
                         if not got:
                             break
-                        now = datetime.now(timezone.utc)
-                        table = pa.Table.from_pylist([
-                            {
-                                "destination": f.get("destination", destination),
-                                "messageId": f.get("messageId"),
-                                "correlationId": f.get("correlationId"),
-                                "jmsType": f.get("jmsType"),
-                                "body": f.get("body"),
-                                "kind": f.get("kind", "text"),
-                                "brokerTime": f.get("brokerTime"),
-                                "receivedAt": f.get("receivedAt", now),
-                                "chunk": chunks,
-                                "seq": i,
-                            }
-                            for i, f in enumerate(got)
-                        ], schema=pa.schema([
-                            ("destination", pa.string()), ("messageId", pa.string()),
-                            ("correlationId", pa.string()), ("jmsType", pa.string()),
-                            ("body", pa.string()), ("kind", pa.string()),
-                            ("brokerTime", pa.timestamp("us", tz="UTC")),
-                            ("receivedAt", pa.timestamp("us", tz="UTC")),
-                            ("chunk", pa.int64()), ("seq", pa.int64()),
-                        ]))
+                        table = frame_table(got, destination, chunks)
                         name = f"{uuid.uuid4().hex}-{chunks:06d}.parquet"
                         hidden = f"{base}/_{name}"
                         pq.write_table(table, hidden, filesystem=filesystem)

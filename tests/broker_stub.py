@@ -11,6 +11,7 @@ import json
 import os
 import uuid
 from datetime import datetime
+from urllib.parse import quote
 
 
 class FolderClient:
@@ -48,6 +49,32 @@ class FolderClient:
             json.dump(self.calls, f)
 
 
+class SelectingClient(FolderClient):
+    """Writes down the message selector it is given; it hands out every frame, matching or not."""
+
+    def __init__(self, selector=None, **settings):
+        super().__init__(**settings)
+        self.calls["selector"] = selector
+
+
+class LastingClient(FolderClient):
+    """Remembers across clients how many frames of a destination were acknowledged, and starts after these."""
+
+    def __init__(self, brokerUrl, destination=None, **settings):
+        super().__init__(brokerUrl, destination=destination, **settings)
+        self.settled = os.path.join(brokerUrl, f"settled-{quote(destination, safe='')}")
+        self.before = 0
+        if os.path.exists(self.settled):
+            with open(self.settled, encoding="utf-8") as f:
+                self.before = int(f.read())
+        self.frames = self.frames[self.before:]
+
+    def acknowledge(self):
+        super().acknowledge()
+        with open(self.settled, "w", encoding="utf-8") as f:
+            f.write(str(self.before + self.calls["received"]))
+
+
 def calls(folder):
     out = []
     for name in os.listdir(folder):

@@ -125,7 +125,10 @@ def without_repeats(rows):
 def test_repeats_match_brute_force(spark, monkeypatch, group, letters):
     monkeypatch.setattr(repeats, "GROUP", group)  # small groups: crowded anchors go by hashes
     draw = random.Random(6)
-    some = lambda least, most: "".join(draw.choice(letters) for _ in range(draw.randrange(least, most)))  # made-up text
+
+    def some(least, most):  # made-up text
+        return "".join(draw.choice(letters) for _ in range(draw.randrange(least, most)))
+
     passages = [some(30, 260) for _ in range(12)]
     rows = [(i * 3, "".join(draw.choice([draw.choice(passages), some(0, 60)]) for _ in range(draw.randrange(8)))) for i in range(60)]
     rows += [(500, "x" * 777), (501, "x" * 99), (502, None), (503, ""), (504, "ab" * 300), (505, "x" * 100 + "y" + "x" * 150)]

@@ -172,3 +172,23 @@ def test_live_frames_stream_in_batches_that_end_on_silence(spark, store, tmp_pat
         )
     got = spark.read.parquet(str(tmp_path / "out")).collect()
     assert sorted((r["batchStart"].second, r["batchEnd"].second, r["frames"]) for r in got) == [(1, 3, 3), (10, 11, 2)]
+
+
+def test_filters_reach_the_broker(spark, tmp_path):
+    """A filter on ``queue`` opens only that destination; one on a header becomes a selector."""
+    url = make_broker(str(tmp_path / "b"), {f"queue://{q}": [frame(f"ID:{q}", q, dest=f"queue://{q}")] for q in ("a", "b", " a")})
+    df = broker.scan(spark, connection="tests.broker_stub:SelectingClient", brokerUrl=url, queue="a,b, a")
+    assert [r["content"] for r in df.where("queue = 'queue:// a' and messageId = 'ID: a'").collect()] == [" a"]
+    assert [(c["destination"], c["selector"]) for c in calls(url)] == [("queue:// a", "JMSMessageID = 'ID: a'")]
+    assert df.where("queue = 'queue://none'").count() == 0 and df.where("queue in ('queue://a', 'queue://b')").count() == 2
+
+
+def test_a_stream_without_a_destination_goes_to_the_default_topic(spark, tmp_path):
+    url = make_broker(str(tmp_path / "b"), {})
+    spark.createDataFrame([("x",)], "text string").write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("text string").parquet(str(tmp_path / "in"))
+    broker.register(spark)
+    stream.writeStream.format("jms").options(connection=STUB, brokerUrl=url, checkpointLocation=str(tmp_path / "c")).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    assert [s for c in calls(url) for s in c["sends"]] == [["topic://sample_topic", "x"]]
