@@ -14,11 +14,15 @@ def is_json_object(body: Column) -> Column:
 
     ``json_object_keys`` alone stops after the first object, so trailing text
     such as ``{"a": 1} junk`` would pass.  The body is therefore put into an array
-    before a second element: only if it is one whole value are there two.
+    before a second element: only if it is one whole value are there two.  Both
+    functions accept single quotes and raw line breaks in strings, which JSON
+    forbids, so the body must also pass a strict parse.
     """
     wrapped = F.concat(F.lit("["), body, F.lit(",0]"))
+    strict = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
+    valid = F.from_json(body, "_any string, _corrupt string", strict)["_corrupt"].isNull()
     return F.coalesce(
-        (F.json_array_length(wrapped) == 2) & F.json_object_keys(body).isNotNull(), F.lit(False)
+        (F.json_array_length(wrapped) == 2) & F.json_object_keys(body).isNotNull() & valid, F.lit(False)
     )
 
 

@@ -76,12 +76,34 @@ def text_only(df: DataFrame, on_non_text: str = "fail", kind_col: str = "message
     return df.where(F.when(is_text, F.lit(True)).otherwise(F.raise_error(message)))
 
 
+def double_text(col: Column) -> Column:
+    """The shortest decimal that reads back as the same double.
+
+    The JVM's own text can be longer than needed, or not the nearest, once it has 16 digits or
+    more.  Then 15 and 16 digits are tried, and 17 in place of 18; trailing zeros show that still fewer are enough.
+    """
+    text = col.cast("string")
+    digits = F.length(F.regexp_replace(text, r"E.*|\D", ""))
+    size = F.abs(col)
+    best = text
+    for places in (16, 15, 14):
+        tried = F.format_string(f"%.{places}e", col)
+        mantissa = F.regexp_replace(F.substring_index(tried, "e", 1), "(?<=[0-9])0+$", "")
+        power = F.substring_index(tried, "e", -1).cast("int").cast("string")
+        plain = F.regexp_replace(tried.cast("decimal(38,19)").cast("string"), r"(?<=\d)0+$", "")
+        short = F.when((size >= 1e-3) & (size < 1e7), plain).otherwise(F.concat(mantissa, F.lit("E"), power))
+        best = F.when((tried.cast("double") == col) & (digits > (17 if places == 16 else 15)), short).otherwise(best)
+    return F.when((digits >= 16) & (size < float("inf")) & (size > 1e-300), best).otherwise(text)
+
+
 def render_value(col: Column, dtype: T.DataType) -> Column:
     """Render one value as text the way a message body shows it (null stays null)."""
     if isinstance(dtype, T.StringType):
         return col
     if isinstance(dtype, T.BinaryType):
         return F.base64(col)
+    if isinstance(dtype, T.DoubleType):
+        return double_text(col)
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         text = col.cast(T.TimestampType()).cast("string")
         return F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))

@@ -38,15 +38,21 @@ def newest_quotes(messages: DataFrame) -> DataFrame:
 
 
 def update_board(changed: DataFrame, root: str) -> None:
-    """Put the changed rows in place of those of the same topic and symbol in ``price_board``."""
+    """Put the changed rows in place of those of the same topic and symbol in ``price_board``.
+
+    Rows that a crashed update left twice are reduced to the newest.
+    """
     spark = changed.sparkSession
     changed = changed.persist()
     try:
         placed = tables.read_table(spark, root, "price_board").select(*KEY, F.input_file_name().alias("file"))
-        files = tables.files_of(placed.join(changed, KEY, "left_semi"))
+        twice = placed.groupBy(*KEY).count().where("count > 1").select(*KEY)
+        files = tables.files_of(placed.join(changed.select(*KEY).unionByName(twice), KEY, "left_semi"))
         rows = changed
         if files:
-            rows = rows.unionByName(tables.read_files(spark, root, "price_board", files).join(changed, KEY, "left_anti"))
+            kept = tables.read_files(spark, root, "price_board", files).join(changed, KEY, "left_anti")
+            newest = F.max(F.struct("quotedAt", "messageId", "bid", "ask")).alias("n")
+            rows = rows.unionByName(kept.groupBy(*KEY).agg(newest).select(*KEY, "n.*"))
         tables.replace_files(rows, root, "price_board", files)
     finally:
         changed.unpersist()
