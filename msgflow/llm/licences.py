@@ -135,8 +135,11 @@ RULES = [
     (["cc0"], "CC0-1.0"),
 ]
 
-#: Every known sentence holds one of these words; texts without any need no closer look.
-CLUES = r"(?i)licen[sc]e|permission|redistribution|copyright|free software|public domain|rights reserved|advertising materials"
+#: Every known sentence holds one of these words; texts without any need no closer look.  Two words can stand on two lines.
+CLUES = (
+    r"(?i)licen[sc]e|permission|redistribution|copyright|free[^\p{L}]+software|public[^\p{L}]+domain"
+    r"|rights[^\p{L}]+reserved|advertising[^\p{L}]+materials"
+)
 
 #: A sentence ends at closing punctuation before a blank, unless a single letter stands before it, at an empty line, and around
 #: a line that is a sentence by itself: it begins with a capital and ends with a full stop.

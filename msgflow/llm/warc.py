@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 from base64 import b32encode
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -156,18 +158,20 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        lines = (line for batch in batches for line in batch.column(0).to_pylist())
-        for head, block in _records(lines):
-            rows.append(_parsed(head, block))
-            held += len(block)
-            if len(rows) >= 2000 or held > 8 << 20:
-                yield pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
-                rows, held = [], 0
+        lines = (pair for batch in batches for pair in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        # A task can read several files; a record never goes on in the next.
+        for _, own in groupby(lines, itemgetter(0)):
+            for head, block in _records(line for _, line in own):
+                rows.append(_parsed(head, block))
+                held += len(block)
+                if len(rows) >= 2000 or held > 8 << 20:
+                    yield pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
+                    rows, held = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=_SCHEMA)
 
     lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.gz")
-    return lines.select(F.col("value").cast("binary")).mapInArrow(parse, _COLUMNS)
+    return lines.select(F.xxhash64(F.input_file_name()), F.col("value").cast("binary")).mapInArrow(parse, _COLUMNS)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
