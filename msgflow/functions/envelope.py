@@ -93,6 +93,10 @@ def double_text(col: Column) -> Column:
         plain = F.regexp_replace(tried.cast("decimal(38,19)").cast("string"), r"(?<=\d)0+$", "")
         short = F.when((size >= 1e-3) & (size < 1e7), plain).otherwise(F.concat(mantissa, F.lit("E"), power))
         best = F.when((tried.cast("double") == col) & (digits > (17 if places == 16 else 15)), short).otherwise(best)
+    # Rounding up 17 digits that end in 5 can miss the double that 16 of them give.
+    cut = F.regexp_replace(best, r"^([^E]*)\d(E.*)?$", "$1$2")
+    long = F.length(F.regexp_replace(best, r"E.*|\D", "")) > 16
+    best = F.when(long & (cut.cast("double") == col), cut).otherwise(best)
     return F.when((digits >= 16) & (size < float("inf")) & (size > 1e-300), best).otherwise(text)
 
 
