@@ -1,8 +1,9 @@
 """Text quality learnt from trusted good texts and unlabelled ones.
 
 Positive-unlabelled learning: texts known to be good and a sample of all texts,
-good and bad, are enough if the share of good texts among the latter is known.
-Training minimises the non-negative unbiased risk
+good and bad, are enough.  The share of good texts among the latter, the class
+prior, is estimated from the two as well.  Training minimises the non-negative
+unbiased risk
 
     prior * E+[loss(g)] + max(0, E?[loss(-g)] - prior * E+[loss(-g)])
 
@@ -92,8 +93,11 @@ class QualityModel:
         return 1 / (1 + np.exp(-(self.weights[self.places(values)].sum(axis=1) + self.bias)))
 
 
-def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1500) -> QualityModel:
-    """Minimise the non-negative risk over measured texts with Adam steps."""
+def train(good: np.ndarray, unlabelled: np.ndarray, prior: float | None, steps: int = 1500) -> QualityModel:
+    """Minimise the non-negative risk over measured texts with Adam steps.
+
+    Without a prior the model learns to tell trusted texts from unlabelled ones.
+    """
     spread = np.quantile(np.concatenate([good, unlabelled]), np.linspace(0, 1, RANGES + 1)[1:-1], axis=0).T
     model = QualityModel(spread, np.zeros(len(MEASURES) * RANGES), 0.0)
     p, u = model.places(good), model.places(unlabelled)
@@ -108,9 +112,12 @@ def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1
 
     for step in range(1, steps + 1):
         gp, gu = theta[p].sum(axis=1) + theta[-1], theta[u].sum(axis=1) + theta[-1]
-        negative = np.logaddexp(0, gu).mean() - prior * np.logaddexp(0, gp).mean()
-        pull = gradient(u, sigmoid(gu)) - prior * gradient(p, sigmoid(gp))
-        slope = prior * gradient(p, sigmoid(gp) - 1) + pull if negative >= 0 else -pull
+        if prior is None:
+            slope = gradient(p, sigmoid(gp) - 1) + gradient(u, sigmoid(gu))
+        else:
+            negative = np.logaddexp(0, gu).mean() - prior * np.logaddexp(0, gp).mean()
+            pull = gradient(u, sigmoid(gu)) - prior * gradient(p, sigmoid(gp))
+            slope = prior * gradient(p, sigmoid(gp) - 1) + pull if negative >= 0 else -pull
         slope = slope + 1e-5 * np.append(theta[:-1], 0)
         first = 0.9 * first + 0.1 * slope
         second = 0.99 * second + 0.01 * slope**2
@@ -118,6 +125,28 @@ def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 1
     return QualityModel(spread, theta[:-1], float(theta[-1]))
 
 
+def share_of_good(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Estimate the class prior: which share of the unlabelled texts is like the trusted ones.
+
+    One half of the texts teaches a model to tell the two apart, the other half
+    is scored.  Above any score lie at least as many unlabelled texts as good
+    ones among them, so the unlabelled share above it divided by the trusted
+    share is never below the prior, and meets it where no bad text scores as
+    high.  The least ratio counts, with a margin for chance that keeps scores
+    which few texts reach from deciding.  Fewer than 20 texts of a kind say nothing: 0.5.
+    """
+    if min(len(good), len(unlabelled)) < 20:
+        return 0.5
+    model = train(good[::2], unlabelled[::2], None, steps=400)
+    trusted, others = np.sort(model.score(good[1::2])), np.sort(model.score(unlabelled[1::2]))
+    level = np.unique(trusted)
+    above = 1 - np.searchsorted(trusted, level) / len(trusted)
+    others_above = 1 - np.searchsorted(others, level) / len(others)
+    chance = np.sqrt(np.log(40) / 2 / len(trusted)) + np.sqrt(np.log(40) / 2 / len(others))
+    best = np.argmin((others_above + chance) / above)
+    return float(np.clip(others_above[best] / above[best], 0.01, 0.99))
+
+
 def _measured(docs: DataFrame) -> np.ndarray:
     def take(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,20 +161,18 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
     """Train on ``docs`` (``doc_id``, ``text``) and trusted ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     Texts labelled 1 are the trusted ones; the unlabelled ones are a sample of
-    all ``docs``.  The class prior, the share of good texts, is estimated from
-    the labels.  At most about ``sample`` texts of each kind are read, picked by
-    a hash of their id; only their measures reach the driver.  Returns None if
-    no text is labelled 1.
+    all ``docs``.  Other labels are not used, so that trusted texts alone are
+    enough.  At most about ``sample`` texts of each kind are read, picked by a
+    hash of their id; only their measures reach the driver.  Returns None if no
+    text is labelled 1.
     """
-    known = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    shares = known.agg(F.avg("quality")).first()[0]
     # The sample is bounded, so its ids fit in every task and texts are never shuffled to meet them.
-    trusted = about(known.where("quality = 1").select("doc_id"), sample)
+    trusted = about(labels.where("quality = 1").select("doc_id").distinct(), sample)
     good = _measured(docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id"))
     if not len(good):
         return None
-    prior = min(max(float(shares), 0.01), 0.99)
-    return train(good, _measured(about(docs, sample, seed=8)), prior)
+    unlabelled = _measured(about(docs, sample, seed=8))
+    return train(good, unlabelled, share_of_good(good, unlabelled))
 
 
 def quality_of(text: Column, model: QualityModel | None) -> Column:
