@@ -67,8 +67,10 @@ class WordIds(dict):
     def __init__(self, vocabulary: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        ranks = _byte_ranks(json.loads(vocabulary)["model"])
+        parts = json.loads(vocabulary)
+        #: Tokens that stand for themselves wherever a text holds them, such as a mark of its end.
+        self.added = [token["content"] for token in parts.get("added_tokens", ())]
+        ranks = _byte_ranks(parts["model"])
         self.merge = self.encode
         if ranks:
             merger = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
@@ -85,7 +87,7 @@ class WordIds(dict):
 
     def ids(self, text: str) -> bytes:
         """The ids of a whole text."""
-        if UNUSUAL.search(text):
+        if UNUSUAL.search(text) or any(token in text for token in self.added):
             return self.encode(text)
         if text.endswith(" ") or any(pair in text for pair in BLANKS):
             return self.merge(text)
