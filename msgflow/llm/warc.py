@@ -2,7 +2,8 @@
 
 A capture is three records: a request, a response (or a revisit of an earlier
 response with the same payload) and metadata.  Request and metadata name the
-response they belong to in ``WARC-Concurrent-To``.
+response they belong to in ``WARC-Concurrent-To``; in archives written elsewhere
+the response may name them instead.
 """
 
 from __future__ import annotations
@@ -177,20 +178,32 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per response or revisit, with the request and metadata concurrent to it.
 
-    Returns ``record_id`` and the structs ``response``, ``request`` and ``metadata``,
-    null where the archive has none.  Repeated records count once, and of several
-    requests or metadata records of a capture the one with the smallest id is
-    taken.  Requests and metadata without their response are left out.
+    Either side may name the other in ``WARC-Concurrent-To``, and metadata may also
+    name the request that the response names.  Returns ``record_id`` and the structs
+    ``response``, ``request`` and ``metadata``, null where the archive has none.
+    Repeated records count once, and of several requests or metadata records of a
+    capture the one with the smallest id is taken.  Requests and metadata without
+    their response are left out; an empty archive gives an empty table.
     """
-    body = F.struct("record_id", "record_type", "target_uri", "date", "refers_to", "stated_digest", "payload_bytes", "payload_digest", "payload")
+    fields = ["record_id", "record_type", "target_uri", "date", "refers_to", "stated_digest", "payload_bytes", "payload_digest", "payload"]
     main = F.col("record_type").isin("response", "revisit")
-    capture = F.when(main, F.col("record_id")).when(F.col("record_type").isin("request", "metadata"), F.col("concurrent_to"))
-    one = lambda kind: F.min_by(F.when(kind, body), F.when(kind, F.col("record_id")))
-    captures = records.withColumn("capture", capture).where("capture is not null").groupBy("capture").agg(
-        one(main).alias("response"), one(F.col("record_type") == "request").alias("request"),
-        one(F.col("record_type") == "metadata").alias("metadata"),
+    meeting = F.when(main, F.col("record_id")).otherwise(F.coalesce("concurrent_to", "record_id"))
+    kinds = {"response": main, "request": F.col("record_type") == "request", "metadata": F.col("record_type") == "metadata"}
+    # A response that names another record also sends its id to where that record is.
+    places = F.array_compact(F.array(
+        F.struct(meeting.alias("place"), F.lit(None).cast("string").alias("capture"), F.struct(*fields).alias("body")),
+        F.when(main & F.col("concurrent_to").isNotNull(), F.struct(
+            F.col("concurrent_to").alias("place"), F.col("record_id").alias("capture"), F.lit(None).alias("body"))),
+    ))
+    rows = records.where(main | F.col("record_type").isin("request", "metadata")).select("record_type", F.explode(places).alias("at"))
+    one = lambda body, kind: F.min_by(F.when(kind, body), F.when(kind, body["record_id"]))
+    met = rows.select("record_type", "at.*").where("place is not null").groupBy("place").agg(
+        F.min("capture").alias("capture"), *(one(F.col("body"), kind).alias(name) for name, kind in kinds.items())
     )
-    return captures.where("response is not null").withColumnRenamed("capture", "record_id")
+    captures = met.groupBy(F.coalesce("capture", "place").alias("record_id")).agg(
+        *(one(F.col(name), F.col(name).isNotNull()).alias(name) for name in kinds)
+    )
+    return captures.where("response is not null")
 
 
 def page_payloads(captures: DataFrame) -> DataFrame:
