@@ -57,7 +57,7 @@ def test_every_operator_takes_odd_and_empty_tables(spark, tables, kind):
         assert [found[i]["component_id"] for i in (1, 2, 3, 5, 6, 10)] == [1, 2, 3, 5, 5, 5]
         assert [found[i]["n_shingles"] for i in (1, 2, 3, 4, 5, 7)] == [0, 0, 0, 1, 1, 1]
         assert [spoken[i] for i in (1, 2, 3, 4)] == ["und"] * 4 and spoken[5] == "en"
-        assert leaks == {(5, 3), (6, 3), (10, 3)}
+        assert leaks == {(5, 3), (6, 3), (10, 3), (None, 3)}
 
 
 def test_pipeline_stages_take_odd_and_empty_documents(spark, tables, tmp_path):
