@@ -47,8 +47,13 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
+    """Documents that contain no benchmark item.
+
+    Items of fewer than five words are everyday phrases, so they count only where
+    they are the whole document.
+    """
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaks = leaks.where(f"n_words >= {decontamination.SHINGLE} or n_words = doc_words")
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
