@@ -135,6 +135,19 @@ RULES = [
     (["cc0"], "CC0-1.0"),
 ]
 
+#: SPDX tags name a licence outright: ``SPDX-License-Identifier: MIT``.
+TAG = "SPDX license identifier "
+TAGGED = sorted({licence for _, licence in RULES})
+SENTENCES += [(f"tag-{licence}", TAG + licence) for licence in TAGGED]
+RULES += [([f"tag-{licence}"], licence) for licence in TAGGED]
+
+#: Further names of licences that a statement such as "This project is licensed under the terms of ..." can end with.
+SENTENCES += [(name, f"Licensed under the {licence}.") for name, licence in [
+    ("mit", "MIT"), ("apache-2", "Apache License, Version 2.0"), ("apache-2", "Apache License 2.0"), ("apache-2", "Apache 2.0 License"),
+    ("gpl-3", "GNU General Public License v3.0"), ("gpl-2", "GNU General Public License v2.0"), ("mpl-2", "Mozilla Public License 2.0"),
+    ("boost", "Boost Software License 1.0"), ("unlicense", "Unlicense"),
+]]
+
 #: Every known sentence holds one of these words; texts without any need no closer look.  Two words can stand on two lines.
 CLUES = (
     r"(?i)licen[sc]e|permission|redistribution|copyright|free[^\p{L}]+software|public[^\p{L}]+domain"
@@ -146,15 +159,26 @@ CLUES = (
 _ENDS = r"(?<=\p{L}{2}[.:;!?]|\P{L}[.:;!?])\s+|\n\s*\n|\n(?=[^\p{L}\n]*\p{Lu}[^\n]*\.[ \t\r]*(?:\n|$))"
 
 
+#: What a statement says before the licence's name, and where it points to after it.
+_OPENING = r"^(?:this [a-z]+ is )?(?:licensed|released|distributed) under (?:the terms of )?(?:the )?"
+_POINTER = r"^(under .*?) (?:please )?see (?:the )?(?:accompanying )?(?:file )?licen[sc]e\b.*$"
+
+
 def normalised(sentence: Column) -> Column:
-    """Lower case, with runs of anything but letters, digits and inner points as one blank."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"(?:[^\p{L}\p{N}.]|\.(?!\p{N}))+", " "))
+    """Lower case, with runs of anything but letters, digits and inner points as one blank.
+
+    Statements that a work is under a licence all begin with "under" and end with the licence's name.
+    """
+    words = F.trim(F.regexp_replace(F.lower(sentence), r"(?:[^\p{L}\p{N}.]|\.(?!\p{N}))+", " "))
+    return F.regexp_replace(F.regexp_replace(words, _OPENING, "under "), _POINTER, "$1")
 
 
 def sentence_ids(text: Column) -> Column:
     """The identifiers of the known sentences of a text, in order."""
     whole = [(name, sentence) for name, sentence in SENTENCES if ANY not in sentence]
-    known = F.create_map(*[c for name, sentence in whole for c in (normalised(F.lit(sentence)), F.lit(name))])
+    # Several statements read the same once normalised.
+    entries = F.array_distinct(F.array(*[F.struct(normalised(F.lit(sentence)), F.lit(name)) for name, sentence in whole]))
+    known = F.map_from_entries(entries)
     open_ended = [(name, *sentence.split(ANY)) for name, sentence in SENTENCES if ANY in sentence]
 
     def identify(s: Column) -> Column:
@@ -164,6 +188,8 @@ def sentence_ids(text: Column) -> Column:
         ]
         return F.coalesce(F.try_element_at(known, s), *fits)
 
+    # A tag is a sentence by itself, though a colon stands in it.
+    text = F.regexp_replace(text, r"SPDX-License-Identifier:[ \t]*([\w.-]*\w)", f"\n\n{TAG}$1\n\n")
     return F.filter(F.transform(F.transform(F.split(text, _ENDS), normalised), identify), lambda i: i.isNotNull())
 
 

@@ -34,3 +34,19 @@ def test_a_record_cut_off_at_the_end_of_its_file_takes_nothing_from_the_next(spa
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_statements_and_tags_that_projects_use(spark):
+    texts = {
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE.md) file for details": ["MIT"],
+        "The code is old.\nlicensed under the terms of the MIT license": ["MIT"],
+        "licensed under the terms of the MIT license": ["MIT"],
+        "This library is distributed under the terms of the Apache License 2.0.": ["Apache-2.0"],
+        "// SPDX-License-Identifier: Apache-2.0\npackage main": ["Apache-2.0"],
+        "# SPDX-License-Identifier: GPL-3.0-or-later\n# Copyright someone": ["GPL-3.0-or-later"],
+        "/* SPDX-License-Identifier: BSD-3-Clause */": ["BSD-3-Clause"],
+        "Released under the MIT License of 1999.": [],
+        "SPDX-License-Identifier:": [],
+    }
+    found = licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id")
+    assert [r["licences"] for r in found.collect()] == list(texts.values())
