@@ -18,7 +18,7 @@ import json
 import sys
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,13 +32,19 @@ PREVIEW_ROWS = 20
 
 def batch_rows(batch: DataFrame, publish_id: str, destination: str, written_at: datetime,
                columns: list[str] | None = None, body_col: str | None = None) -> DataFrame:
-    """The log rows of a micro-batch, with message ids that a replay gives again."""
+    """The log rows of a micro-batch, with message ids that a replay gives again.
+
+    Log rows with equal bodies differ in nothing else, so they are counted, which
+    starts before the shuffle, and written out again by number.  However many rows
+    share a body, one row for each task that read them is shuffled.
+    """
     rows = log_rows(batch, destination, publish_id, written_at, columns, body_col)
+    others = [c for c in rows.columns if c not in ("content", "messageId")]
+    counted = rows.groupBy("content", *others).agg(F.count("*").alias("_copies"))
     digest = F.md5(F.coalesce("content", F.lit("~")))
-    number = F.row_number().over(Window.partitionBy("_digest").orderBy("_digest"))
-    return rows.withColumn("_digest", digest).withColumn(
-        "messageId", F.concat_ws(":", F.lit("ID"), F.lit(publish_id), "_digest", number.cast("string"))
-    ).drop("_digest")
+    numbered = counted.withColumn("_number", F.explode(F.sequence(F.lit(1).cast("bigint"), "_copies")))
+    message_id = F.concat_ws(":", F.lit("ID"), F.lit(publish_id), digest, F.col("_number").cast("string"))
+    return numbered.withColumn("messageId", message_id).select(rows.columns)
 
 
 def publish_batch(batch: DataFrame, publish_id: str, root: str, destination: str,

@@ -200,3 +200,10 @@ def test_event_time_job_stops_when_its_watermark_drops_rows(spark, store):
     counts = event_time.windowed_counts_stream(log_stream.log_stream(spark, store, max_files_per_trigger=1))
     with pytest.raises(event_time.RowsDropped):
         event_time.await_complete(to_parquet(counts, f"{store}/w", f"{store}/c"))
+
+
+def test_many_equal_bodies_get_ids_of_their_own(spark):
+    batch = spark.range(5000, numPartitions=7).selectExpr("IF(id % 5 = 0, NULL, 'same') AS body", "id")
+    ids = [publish.batch_rows(b, "query:1", "queue://a", at(0), body_col="body") for b in (batch, batch.repartition(3))]
+    first, again = ({(r["messageId"], r["content"]) for r in rows.collect()} for rows in ids)
+    assert first == again and len(first) == 5000 and sum(content is None for _, content in first) == 1000
