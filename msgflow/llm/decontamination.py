@@ -73,6 +73,7 @@ class ItemIndex:
         words, bounds = word_hashes(texts)
         self.ids, self.sizes = ids, np.diff(bounds)
         self.prints = np.zeros((len(ids), BLOCKS), dtype=np.uint16)
+        self.words = [words[first:last] for first, last in zip(bounds, bounds[1:])]
         self.shingles: list[Counter] = [Counter()] * len(ids)
         #: Item lengths in rising order, and all shingles, for each number of words in a shingle.
         self.lengths: dict[int, list[int]] = {}
@@ -122,7 +123,7 @@ class ItemIndex:
 
     def search(self, width: int, words: np.ndarray, shingles: np.ndarray, held: np.ndarray) -> dict[int, tuple[float, int]]:
         """Each item that a text contains, with the best similarity and where that window starts."""
-        best: dict[int, tuple[float, int]] = {}
+        best: dict[int, tuple[float, int, int]] = {}
         before = np.append(0, np.cumsum(held))
         for size in self.lengths[width]:
             full = size - width + 1
@@ -140,9 +141,11 @@ class ItemIndex:
                     there, wanted = Counter(shingles[start:start + own].tolist()), self.shingles[item]
                     shared = (there & wanted).total()
                     alike = shared / (own + full - shared)
-                    if 100 * shared >= PERCENT * (own + full - shared) and (-alike, start) < (-best.get(item, (0, 0))[0], best.get(item, (0, 0))[1]):
-                        best[item] = (alike, start)
-        return best
+                    if 100 * shared >= PERCENT * (own + full - shared):
+                        window = words[start:start + size]
+                        in_place = int((window == self.words[item][:len(window)]).sum())
+                        best[item] = max(best.get(item, (0.0, 0, 0)), (alike, in_place, -start))
+        return {item: (alike, -start) for item, (alike, _, start) in best.items()}
 
 
 @lru_cache(maxsize=1)
@@ -164,7 +167,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
     ``text``; other columns are ignored.  Returns ``doc_id, item_id, start_word,
     n_words, similarity, doc_words``: for each document and item the most similar
-    window, the first of equal ones, the item's length and the document's, in words.
+    window, the item's length and the document's, in words.  Of equally similar windows
+    the one with most words in the item's places counts, then the first.
     Case does not matter.  Shingles weigh as much as they occur.  An item of fewer
     than five words is one shingle of its own length, so it is found only word for
     word.  Null texts and texts without words hold nothing and are found nowhere;

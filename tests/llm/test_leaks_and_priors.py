@@ -34,14 +34,16 @@ def test_leaks_match_brute_force(spark):
                 own = _shingles(words[start:start + len(item)])
                 shared = (own & wanted).total()
                 alike = shared / (own.total() + wanted.total() - shared)
-                if alike >= 0.8 and alike > want.get((d, k), (0, 0))[0]:
-                    want[d, k] = (alike, start)
+                in_place = sum(a == b for a, b in zip(words[start:], item))
+                if alike >= 0.8:
+                    want[d, k] = max(want.get((d, k), (0, 0, 0)), (alike, in_place, -start))
     found = decontamination.find_leaks(
         spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string"),
         spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"),
     ).collect()
     assert len(want) > 80
-    assert {(r["doc_id"], r["item_id"]): (r["similarity"], r["start_word"]) for r in found} == want
+    got = {(r["doc_id"], r["item_id"]): (r["similarity"], r["start_word"]) for r in found}
+    assert got == {pair: (alike, -start) for pair, (alike, _, start) in want.items()}
 
 
 def test_unrelated_fingerprints_are_hardly_ever_near():
