@@ -18,6 +18,8 @@ asks for travel through the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,18 +30,18 @@ HEADER_TIE_COLUMNS = ["correlationId", "jmsType", "queue", "messageKind", "enque
 
 
 def first_landing(messages: DataFrame, columns: list[str] | None = None,
-                  derived: dict | None = None) -> DataFrame:
-    """Collapse ``messages`` to one row per ``messageId``.
+                  derived: dict | None = None, per: Sequence[str] = ("messageId",)) -> DataFrame:
+    """Collapse ``messages`` to one row per ``messageId``, or per other key columns given in ``per``.
 
     ``columns`` are the log columns to keep (default: all).  ``derived`` maps
     new column names to expressions over the body, computed on each log row.
     """
     derived = dict(derived or {})
     if columns is None:
-        columns = [c for c in messages.columns if c != "messageId"]
-    keep = [c for c in columns if c != "messageId"]
-    order = ORDER + HEADER_TIE_COLUMNS + (["content"] if "content" in keep or derived else [])
+        columns = [c for c in messages.columns if c not in per]
+    keep = [c for c in columns if c not in per]
+    order = ORDER + [c for c in HEADER_TIE_COLUMNS if c not in per] + (["content"] if "content" in keep or derived else [])
     fields = order + [c for c in keep if c not in order]
     ranked = F.struct(*fields, *[e.alias(n) for n, e in derived.items()])
-    first = messages.groupBy("messageId").agg(F.min(ranked).alias("_first"))
-    return first.select("messageId", *[F.col(f"_first.{c}").alias(c) for c in [*keep, *derived]])
+    first = messages.groupBy(*per).agg(F.min(ranked).alias("_first"))
+    return first.select(*per, *[F.col(f"_first.{c}").alias(c) for c in [*keep, *derived]])

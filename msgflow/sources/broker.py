@@ -43,6 +43,7 @@ from msgflow import tables
 from msgflow.functions.batches import batch_texts
 from msgflow.functions.destinations import queue_dest, stream_sink_destination, topic_dest
 from msgflow.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_SCHEMA
+from msgflow.operators import key_index
 from msgflow.sources.broker_stream import BrokerStreamReader
 from msgflow.sources.frames import arrow_filesystem, connection_settings, frame_table, open_client, takes_selector
 
@@ -347,10 +348,6 @@ def merge_leftovers(spark: SparkSession, root: str) -> list[str]:
     return left
 
 
-#: Message ids of one merge that are sent to every task; more are shuffled instead.
-BROADCAST_IDS = 1_000_000
-
-
 def merge_landing(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """Append a run's landed frames to the log, once per messageId; return landed counts per destination.
 
@@ -365,10 +362,7 @@ def merge_landing(spark: SparkSession, root: str, run_id: str) -> DataFrame:
         F.min(F.struct("receivedAt", "destination", "chunk", "seq", "body", "correlationId", "jmsType", "kind",
                        "brokerTime")).alias("f")
     ).select("messageId", "f.*").checkpoint(eager=True)
-    # The log is scanned for the new ids; its own ids are not shuffled unless there are too many new ones.
-    ids = first.select("messageId")
-    ids = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
-    known = tables.read_table(spark, root, "messages").select("messageId").join(ids, "messageId", "left_semi").distinct()
+    known = key_index.known_keys(first.select("messageId"), root, "messages")
     fresh = first.join(known, "messageId", "left_anti")
     now = F.lit(datetime.now(timezone.utc)).cast("timestamp")
     rows = fresh.select(
@@ -377,6 +371,7 @@ def merge_landing(spark: SparkSession, root: str, run_id: str) -> DataFrame:
         F.col("brokerTime").alias("enqueuedAt"), F.lit(run_id).alias("publishId"), now.alias("landedAt"),
     ).checkpoint(eager=True)
     tables.append_table(rows, root, "messages")
+    key_index.refresh(spark, root, "messages")
     filesystem.open_output_stream(f"{base}/_merged-{len(files)}").close()
     return rows.groupBy(F.col("queue").alias("destination")).agg(F.count("*").alias("landed"))
 

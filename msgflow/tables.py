@@ -212,6 +212,11 @@ def files_of(rows: DataFrame) -> list[str]:
     return [row["file"] for row in rows.select("file").distinct().collect()]
 
 
+def data_files(spark: SparkSession, root: str, name: str) -> list[str]:
+    """The data files of a store table now, named as :func:`read_files` takes them."""
+    return read_table(spark, root, name).inputFiles()
+
+
 def read_files(spark: SparkSession, root: str, name: str, files: list[str]) -> DataFrame:
     """Read only the given data files of a store table."""
     jvm = spark.sparkContext._jvm
