@@ -17,21 +17,25 @@ from pyspark.sql import functions as F
 from msgflow.llm import decontamination, jaccard, language, packing, quality
 from msgflow.session import checkpoint_root
 
+#: Documents less like every language's profile go.  Held-out texts of known languages, down to
+#: single words, score 0.35 or more, long runs of encoded data less than 0.18.
+LEAST_LIKENESS = 0.2
 #: Documents with a lower quality score go.
 LEAST_QUALITY = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents written in a language: those that are null or hold no letter go.
+    """Documents written in a known language.
 
-    This holds as well when no document names its language, so that there is
-    no profile to compare with.
+    Those that are null or hold no letter go, and so do those far from the profile
+    of every language that documents name, such as encoded data.  When no document
+    names its language there is no profile to compare with, and all with letters stay.
     """
     profiles = language.learn_profiles(docs)
     if not profiles:
         return docs.where(language.has_letters(F.col("text")))
     found = language.language_of(F.col("text"), profiles)
-    return docs.where(found["lang_pred"] != language.UNDETERMINED)
+    return docs.where(found["score"] >= LEAST_LIKENESS)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
