@@ -26,6 +26,7 @@ from msgflow import tables
 from msgflow.functions.destinations import DEFAULT_RELAY_TOPIC, stream_sink_destination, topic_dest
 from msgflow.functions.envelope import ENVELOPE_COLUMNS, render_row
 from msgflow.sinks.queue import log_rows
+from msgflow.streaming.log_stream import persisted
 
 PREVIEW_ROWS = 20
 
@@ -211,7 +212,7 @@ def relay(df: DataFrame, root: str, checkpoint: str, audit_path: str, topic: str
         first = "id" not in ident
         if first:
             ident["id"] = query_id(checkpoint, spark)
-        batch = batch.persist()
+        batch = persisted(batch)
         try:
             preview_batch(batch, batch_id, audit_path, limit, console)
             if broker_options:

@@ -81,6 +81,26 @@ def test_consume_without_ack_redelivers_every_run(spark, store):
     assert tables.read_table(spark, store, "acks").count() == 0
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    """Joins as they are planned when no side is small enough to broadcast."""
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+def test_snapshots_too_large_to_broadcast_can_be_consumed_and_relayed(spark, store, no_broadcast):
+    write_messages(spark, store, [message("ID:1"), message("ID:2"), message("ID:3"), message("ID:1", landed=9, publish="pub-2")])
+    write_acks(spark, store, [(Q, "", "ID:2", "run-0", 9)])
+    pending = log_stream.read_stream(spark, store, queue="orders.inbound")
+    run(publish.relay(pending, store, f"{store}/relay-ckpt", f"{store}/audit"))
+    run(log_stream.consume_stream(spark, store, log_stream.append_to(f"{store}/out"), f"{store}/ckpt", queue="orders.inbound"))
+    assert ids(spark.read.parquet(f"{store}/out")) == ["ID:1", "ID:3"]
+    assert tables.read_table(spark, store, "messages").where("queue like 'topic://%'").count() == 2
+    assert read_queue(spark, store, "orders.inbound").count() == 0
+
+
 def test_durable_subscriptions_get_their_own_copies(spark, store):
     topic = "topic://alerts"
     write_messages(spark, store, [message(f"ID:{i}", queue=topic, enq=i * 100) for i in range(1, 5)])
