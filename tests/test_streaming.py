@@ -101,6 +101,16 @@ def test_snapshots_too_large_to_broadcast_can_be_consumed_and_relayed(spark, sto
     assert read_queue(spark, store, "orders.inbound").count() == 0
 
 
+def test_a_restart_without_ack_redelivers_past_snapshots_too_large_to_broadcast(spark, store, no_broadcast):
+    write_messages(spark, store, [message("ID:1"), message("ID:2"), message("ID:1", landed=9, publish="pub-2")])
+    write_acks(spark, store, [(Q, "", "ID:2", "run-0", 9)])
+    for number in (1, 2):
+        handled = log_stream.append_to(f"{store}/out-{number}")
+        run(log_stream.consume_stream(spark, store, handled, f"{store}/ckpt", acknowledge=False, queue="orders.inbound"))
+        assert ids(spark.read.parquet(f"{store}/out-{number}")) == ["ID:1"]
+    assert tables.read_table(spark, store, "acks").count() == 1
+
+
 def test_durable_subscriptions_get_their_own_copies(spark, store):
     topic = "topic://alerts"
     write_messages(spark, store, [message(f"ID:{i}", queue=topic, enq=i * 100) for i in range(1, 5)])
