@@ -1,6 +1,6 @@
 """Find the phrases of a corpus whose words belong together.
 
-Phrases are counted in a trie of word ids: a shallow upper part picks a hash
+Phrases are counted in a trie of word ids: a shallow upper part picks a
 container by the first word (and by the second, once a container has burst), and
 the container counts what follows.  When a task holds too many phrases it writes
 out its largest containers whole, each as a sorted run, and Spark merges the runs
@@ -54,18 +54,21 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
 class PhraseTrie:
-    """Counts of phrases of word ids, in hash containers that burst and leave whole."""
+    """Counts of phrases of word ids, in containers that burst and leave whole.
+
+    The trie lies flat in three columns sorted by phrase, so a container is a run of rows.
+    """
 
     def __init__(self) -> None:
-        self.size = 0
         self._ids: dict[str, int] = {}
         self._langs: dict[str, int] = {}
-        self._containers: dict[int, dict[int, int]] = {}
-        self._burst: set[int] = set()
+        self._first = self._rest = self._counts = np.zeros(0, dtype=np.int64)
 
     def add(self, langs: list[str], lang: np.ndarray, words: pa.Array, phrases: np.ndarray) -> None:
         """Count phrases (rows of positions in ``words``) of the languages at ``lang`` in ``langs``."""
-        used = np.unique(phrases)
+        held = np.zeros(len(words), dtype=bool)
+        held[phrases] = True
+        used = np.flatnonzero(held)
         if len(self._ids) + len(used) > _IDS:
             raise ValueError("one text holds too many different frequent words to number them")
         ids = np.zeros(len(words), dtype=np.int64)
@@ -77,70 +80,72 @@ class PhraseTrie:
             rest <<= _ID_BITS
             if k < phrases.shape[1]:
                 rest |= ids[phrases[:, k]] + 1
-        order = np.lexsort((rest, first))
+        first, rest = np.concatenate([self._first, first]), np.concatenate([self._rest, rest])
+        counts = np.concatenate([self._counts, np.ones(len(phrases), dtype=np.int64)])
+        order = _phrase_order(first, rest)
         first, rest = first[order], rest[order]
-        new = np.concatenate([[True], (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])])
-        at = np.flatnonzero(new)
-        counts = np.diff(np.append(at, len(first))).tolist()
-        first, rest = first[at].tolist(), rest[at].tolist()
-        for head, tail, n in zip(first, rest, counts):
-            path = (tail >> 2 * _ID_BITS) << 42 | head if head in self._burst else head
-            held = self._containers.get(path)
-            if held is None:
-                held = self._containers[path] = {}
-            before = held.get(tail)
-            held[tail] = n if before is None else before + n
-            if before is None:
-                self.size += 1
-                if len(held) > CONTAINER_PHRASES and path == head:
-                    self._split(head)
-
-    def _split(self, head: int) -> None:
-        self._burst.add(head)
-        for tail, n in self._containers.pop(head).items():
-            self._containers.setdefault((tail >> 2 * _ID_BITS) << 42 | head, {})[tail] = n
+        at = np.flatnonzero(np.concatenate([[True], (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])]))
+        self._first, self._rest, self._counts = first[at], rest[at], np.add.reduceat(counts[order], at)
 
     def crowded(self) -> bool:
-        return self.size > HELD_PHRASES or len(self._ids) > _IDS // 2
+        return len(self._first) > HELD_PHRASES or len(self._ids) > _IDS // 2
 
     def spill(self) -> Iterator[pa.RecordBatch]:
         """Write out containers, the largest first, until at most half of the phrases are left."""
-        everything = len(self._ids) > _IDS // 2
-        goal = 0 if everything else self.size // 2
-        yield from self._written(sorted(self._containers, key=lambda p: -len(self._containers[p])), goal)
-        if everything:
+        if len(self._ids) > _IDS // 2:
+            yield from self.finish()
             self.__init__()
+            return
+        sizes = self._container_sizes()
+        largest = np.argsort(-sizes, kind="stable")
+        enough = np.searchsorted(np.cumsum(sizes[largest]), len(self._first) - len(self._first) // 2) + 1
+        leaves = np.zeros(len(sizes), dtype=bool)
+        leaves[largest[:enough]] = True
+        leaves = np.repeat(leaves, sizes)
+        yield from self._written(np.flatnonzero(leaves))
+        self._first, self._rest, self._counts = self._first[~leaves], self._rest[~leaves], self._counts[~leaves]
 
     def finish(self) -> Iterator[pa.RecordBatch]:
         """Write out all that is left."""
-        yield from self._written(list(self._containers), 0)
-
-    def _written(self, paths: list[int], goal: int) -> Iterator[pa.RecordBatch]:
+        yield from self._written(np.arange(len(self._first)))
+
+    def _container_sizes(self) -> np.ndarray:
+        """Phrases in each container: those of one first word, or of its second words once it has burst."""
+        other = self._first[1:] != self._first[:-1]
+        sizes = np.diff(np.flatnonzero(np.concatenate([[True], other, [True]])))
+        second = self._rest >> 2 * _ID_BITS
+        burst = np.repeat(sizes > CONTAINER_PHRASES, sizes)
+        other |= burst[1:] & (second[1:] != second[:-1])
+        return np.diff(np.flatnonzero(np.concatenate([[True], other, [True]])))
+
+    def _written(self, rows: np.ndarray) -> Iterator[pa.RecordBatch]:
         words, langs = pa.array(list(self._ids), pa.string()), pa.array(list(self._langs), pa.string())
-        heads, tails, counts = [], [], []
-        for path in paths:
-            if self.size <= goal and not heads:
-                return
-            run = sorted(self._containers.pop(path).items())
-            self.size -= len(run)
-            heads += [path & ((1 << 42) - 1)] * len(run)
-            tails += [tail for tail, _ in run]
-            counts += [n for _, n in run]
-            if len(heads) >= 50_000 or self.size <= goal:
-                yield _rows(words, langs, heads, tails, counts)
-                heads, tails, counts = [], [], []
-        if heads:
-            yield _rows(words, langs, heads, tails, counts)
-
-
-def _rows(words: pa.Array, langs: pa.Array, heads: list[int], tails: list[int], counts: list[int]) -> pa.RecordBatch:
-    head, tail = np.array(heads, dtype=np.int64), np.array(tails, dtype=np.int64)
+        for k in range(0, len(rows), 50_000):
+            some = rows[k:k + 50_000]
+            yield _rows(words, langs, self._first[some], self._rest[some], self._counts[some])
+
+
+def _phrase_order(first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The order of phrases by their words; single numbers sort much faster than two columns."""
+    if len(rest) > _IDS:
+        return np.lexsort((rest, first))
+    if (rest & ((1 << 2 * _ID_BITS) - 1)).any():
+        order = np.argsort(rest)
+        rank = np.empty_like(order)
+        rank[order[1:]] = np.cumsum(rest[order[1:]] != rest[order[:-1]])
+        rank[order[0]] = 0
+    else:
+        rank = rest >> 2 * _ID_BITS  # of a pair, this is all
+    return np.argsort(first << _ID_BITS | rank)
+
+
+def _rows(words: pa.Array, langs: pa.Array, head: np.ndarray, tail: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     parts = [words.take(pa.array(head & _IDS))]
     for k in range(LONGEST - 2, -1, -1):
         word = ((tail >> k * _ID_BITS) & _IDS) - 1
         parts.append(words.take(pa.array(word, mask=word < 0)))
     phrase = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
-    return pa.record_batch([langs.take(pa.array(head >> _ID_BITS)), phrase, pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
+    return pa.record_batch([langs.take(pa.array(head >> _ID_BITS)), phrase, pa.array(counts)], ["lang", "phrase", "n"])
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +150,19 @@ def test_odd_and_empty_tables(spark):
     none = docs.limit(0)
     assert phrases.collocations(none).isEmpty() and repeats.remove_repeats(none).isEmpty()
     assert spelling.group_variants(spelling.noisy_words(none)).isEmpty()
+
+
+def test_a_trie_counts_many_phrases_in_little_memory():
+    vocabulary = pa.array([f"w{i}" for i in range(1000)])
+    pairs = np.arange(300_000)
+    pairs = np.stack([pairs // 1000, pairs % 1000], axis=1)
+    trie = phrases.PhraseTrie()
+    tracemalloc.start()
+    try:
+        for _ in range(2):
+            trie.add(["en"], np.zeros(len(pairs), dtype=np.int64), vocabulary, pairs)
+        assert tracemalloc.get_traced_memory()[0] < 10_000_000
+    finally:
+        tracemalloc.stop()
+    found = pa.Table.from_batches([*trie.spill(), *trie.finish()])
+    assert found["n"].to_pylist() == [2] * 300_000 and len(set(found["phrase"].to_pylist())) == 300_000
